@@ -46,7 +46,11 @@ def double_text(col: Column | str) -> Column:
     # exponent < 0: leading zeros after the point
     negative = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
     plain = F.when(exp >= 0, positive).otherwise(negative)
-    return F.when(s.rlike(_SCIENTIFIC), plain).otherwise(s)
+    # Only magnitudes outside [1e-3, 1e7) print in scientific notation; the
+    # cheap numeric test keeps the text rewrite off the common path.
+    a = F.abs(c)
+    outside = (a >= F.lit(1e7)) | ((a < F.lit(1e-3)) & (a > F.lit(0.0)))
+    return F.when(outside & s.rlike(_SCIENTIFIC), plain).otherwise(s)
 
 
 def _as_key_text(col: Column, dtype=None) -> Column:

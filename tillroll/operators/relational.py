@@ -89,3 +89,40 @@ def top_k_per_group(
     """The first ``k`` rows of each group under ``order``, numbered 1..k in ``rank_col``."""
     w = Window.partitionBy(*[F.col(g) for g in group]).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def global_rank(
+    df: DataFrame,
+    value_col: str,
+    folder: str,
+    rank_col: str = "rank",
+    descending: bool = True,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Competition rank of every row by ``value_col`` (ties share a rank), without a single-task window.
+
+    Rows are range-partitioned on the value, so equal values land in the same
+    range and ranges are ordered. The range assignment is written under
+    ``folder`` to freeze it, each range's row count (one row per range) gives
+    its offset, and a rank within each range plus the offset is the global
+    rank: 1 + the number of rows with a strictly better value.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = F.col(value_col).desc_nulls_last() if descending else F.col(value_col).asc_nulls_last()
+    pid = "__range_id"
+    ranged = df.repartitionByRange(n, order).withColumn(pid, F.spark_partition_id())
+    ranged.write.mode("overwrite").parquet(folder)
+    frozen = spark.read.parquet(folder)
+    counts = sorted((r[pid], r["count"]) for r in frozen.groupBy(pid).count().collect())
+    offsets, running = [], 0
+    for p, c in counts:
+        offsets.append((p, running))
+        running += c
+    offset_df = F.broadcast(spark.createDataFrame(offsets, f"{pid} int, __offset long"))
+    local = F.rank().over(Window.partitionBy(pid).orderBy(order))
+    return (
+        frozen.join(offset_df, pid, "inner")
+        .withColumn(rank_col, (F.col("__offset") + local).cast("bigint"))
+        .drop(pid, "__offset")
+    )

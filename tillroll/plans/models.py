@@ -171,22 +171,6 @@ def query_clean_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_country(read_table(spark, tables_dir, COUNTRY_TABLE))
 
 
-def query_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_from_tables(spark, tables_dir).dim_customer
-
-
-def query_dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_from_tables(spark, tables_dir).dim_product
-
-
-def query_dim_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_from_tables(spark, tables_dir).dim_datetime
-
-
-def query_fct_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_from_tables(spark, tables_dir).fact
-
-
 # Reference SQL (DuckDB) for the star schema over views named invoice_lines and
 # country_lookup. Each statement below starts with these common table expressions.
 STAR_SCHEMA_CTES = """

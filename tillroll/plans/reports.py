@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.relational import top_k
-from tillroll.plans.models import STAR_SCHEMA_CTES, star_from_tables
+from tillroll.plans.models import STAR_SCHEMA_CTES
+from tillroll.plans.warehouse import warehouse_star
 
 TOP_K = 10
 
@@ -71,17 +72,17 @@ def report_year_invoices(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def query_report_customer_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    star = star_from_tables(spark, tables_dir)
+    star = warehouse_star(spark, tables_dir)
     return report_customer_invoices(star.fact, star.dim_customer)
 
 
 def query_report_product_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    star = star_from_tables(spark, tables_dir)
+    star = warehouse_star(spark, tables_dir)
     return report_product_invoices(star.fact, star.dim_product)
 
 
 def query_report_year_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    star = star_from_tables(spark, tables_dir)
+    star = warehouse_star(spark, tables_dir)
     return report_year_invoices(star.fact, star.dim_datetime)
 
 
