@@ -140,6 +140,8 @@ class Star:
     dim_product: DataFrame
     dim_datetime: DataFrame
     fact: DataFrame
+    # Folder the layers were written to, when materialised.
+    folder: str | None = None
 
 
 def build_star(raw: DataFrame, countries: DataFrame, strict: bool = False) -> Star:

@@ -54,7 +54,7 @@ def materialize_star(
     products = write_table(dim_product(clean), f"{folder}/dim_product")
     dates = write_table(dim_datetime(clean, strict=strict), f"{folder}/dim_datetime")
     fact = write_table(fct_invoices(clean, dates, products, customers), f"{folder}/fct_invoices")
-    return Star(clean, lookup, customers, products, dates, fact)
+    return Star(clean, lookup, customers, products, dates, fact, folder)
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
@@ -67,6 +67,7 @@ def read_star(spark: SparkSession, folder: str) -> Star:
         r["dim_product"],
         r["dim_datetime"],
         r["fct_invoices"],
+        folder,
     )
 
 
