@@ -4,7 +4,7 @@ import math
 
 from helpers import duckdb_rows, tables_dir
 from tillroll.plans import analytics, approx, reports, warehouse
-from tillroll.plans.models import STAR_SCHEMA_CTES, clean_retail, read_inputs
+from tillroll.plans.models import STAR_SCHEMA_CTES, clean_retail, fct_invoices, read_inputs
 
 
 def plan_text(df):
@@ -28,17 +28,19 @@ def test_dedupe_limits_rows_before_the_shuffle(spark):
     assert "WindowGroupLimit" in text
 
 
-def test_fact_scan_prunes_and_pushes(spark):
+def test_fact_joins_broadcast_written_dimensions(spark):
     star = warehouse.warehouse_star(spark, tables_dir("sf0.001"))
-    text = star.fact._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in text
+    fact = fct_invoices(star.clean, star.dim_datetime, star.dim_product, star.dim_customer)
+    text = plan_text(fact)
+    assert text.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in text
+    assert "PushedFilters: [IsNotNull(Quantity), GreaterThan(Quantity,0)" in text
 
 
 def test_report_scan_reads_only_needed_columns(spark):
     star = warehouse.warehouse_star(spark, tables_dir("sf0.001"))
     df = reports.report_year_invoices(star.fact, star.dim_datetime)
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "product_id" not in text and "customer_id" not in text
+    schemas = [part.split(">")[0] for part in plan_text(df).split("ReadSchema: struct<")[1:]]
+    assert schemas and all("product_id" not in s and "customer_id" not in s for s in schemas)
 
 
 def test_approx_distinct_bounds(spark):
