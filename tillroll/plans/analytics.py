@@ -124,9 +124,20 @@ def customer_totals(star: Star) -> DataFrame:
 
 
 def customer_revenue_ranking(star: Star, folder: str) -> DataFrame:
-    """Every customer member's invoices, units and revenue, ranked by revenue (ties share)."""
-    ranked = global_rank(customer_totals(star), "revenue", folder)
-    return ranked.select("customer_id", "invoices", "units", "revenue", "rank")
+    """Every customer member's invoices, units and revenue, ranked by revenue (ties share).
+
+    Ranks compare revenue summed exactly in decimal (each line total to 1e-10),
+    so equal revenues tie whatever order the partitions summed them in.
+    """
+    totals = star.fact.groupBy("customer_id").agg(
+        F.count_distinct("invoice_id").alias("invoices"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum(F.col("total").cast("decimal(38,10)")).alias("__exact"),
+    )
+    ranked = global_rank(totals, "__exact", folder)
+    return ranked.select(
+        "customer_id", "invoices", "units", F.col("__exact").cast("double").alias("revenue"), "rank"
+    )
 
 
 def customer_cohort_retention(star: Star) -> DataFrame:
@@ -450,10 +461,10 @@ SELECT country, rank, product_id, stock_code, description, units FROM r WHERE ra
 CUSTOMER_REVENUE_RANKING_SQL = STAR_SCHEMA_CTES + """,
 t AS (
   SELECT customer_id, count(DISTINCT invoice_id) AS invoices, CAST(sum(quantity) AS BIGINT) AS units,
-         sum(total) AS revenue
+         sum(CAST(total AS DECIMAL(38, 10))) AS exact
   FROM fct_invoices GROUP BY customer_id)
-SELECT customer_id, invoices, units, revenue,
-       CAST(rank() OVER (ORDER BY revenue DESC NULLS LAST) AS BIGINT) AS rank
+SELECT customer_id, invoices, units, CAST(exact AS DOUBLE) AS revenue,
+       CAST(rank() OVER (ORDER BY exact DESC NULLS LAST) AS BIGINT) AS rank
 FROM t
 """
 
