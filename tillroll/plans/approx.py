@@ -27,7 +27,7 @@ from tillroll.plans.warehouse import warehouse_star
 
 DISTINCT_RSD = 0.01
 # Estimates below this are replaced by exact counts.
-EXACT_BELOW = 1000
+EXACT_BELOW = 200
 QUANTILE_ACCURACY = 10000
 HEAVY_HITTER_SHARE = 0.01
 

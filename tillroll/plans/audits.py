@@ -74,23 +74,27 @@ def failed_rows_negative_total(clean: DataFrame) -> DataFrame:
 
 
 def dedupe_audit(raw: DataFrame) -> DataFrame:
-    """Per delivery file (and a NULL-file row for the whole table): rows, distinct rows, distinct keys."""
-    spark = raw.sparkSession
-    rows8 = raw.groupBy("source_file", *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    keys = raw.groupBy("source_file", *DEDUPE_KEY).agg(F.count(F.lit(1)).alias("n"))
-    per_file = rows8.groupBy("source_file").agg(
-        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-    ).join(keys.groupBy("source_file").agg(F.count(F.lit(1)).alias("distinct_keys")), "source_file")
-    # whole-table counts: three numbers
-    total_rows = raw.count()
-    total_distinct_rows = rows8.select(*RAW_COLUMNS).distinct().count()
-    total_keys = keys.select(*DEDUPE_KEY).distinct().count()
-    total = spark.createDataFrame(
-        [(None, total_rows, total_distinct_rows, total_keys)],
-        "source_file string, rows bigint, distinct_rows bigint, distinct_keys bigint",
+    """Per delivery file (and a NULL-file row for the whole table): rows, distinct rows, distinct keys.
+
+    One scan and one shuffle: a grouping-sets aggregation groups every line by
+    (file, row), (row), (file, key) and (key) at once, with map-side combining;
+    ``grouping()`` tells a rolled-up column from a genuine NULL.
+    """
+    sets = [["source_file", *RAW_COLUMNS], RAW_COLUMNS, ["source_file", *DEDUPE_KEY], DEDUPE_KEY]
+    groups = raw.groupingSets(sets, "source_file", *RAW_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.grouping("source_file").alias("whole_table"),
+        F.grouping("Description").alias("key_level"),
+    )
+    row_level = F.col("key_level") == 0
+    summary = groups.groupBy(
+        F.when(F.col("whole_table") == 0, F.col("source_file")).alias("source_file"), "whole_table"
+    ).agg(
+        F.sum(F.when(row_level, F.col("n"))).alias("rows"),
+        F.count_if(row_level).alias("distinct_rows"),
+        F.count_if(~row_level).alias("distinct_keys"),
     )
-    both = per_file.select("source_file", "rows", "distinct_rows", "distinct_keys").unionByName(total)
-    return both.select(
+    return summary.select(
         "source_file",
         F.col("rows").cast("bigint").alias("rows"),
         F.col("distinct_rows").cast("bigint").alias("distinct_rows"),
