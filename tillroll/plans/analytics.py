@@ -70,12 +70,15 @@ def country_revenue_all(star: Star) -> DataFrame:
 
 def monthly_revenue_by_country(star: Star) -> DataFrame:
     """Distinct invoices and revenue per (year, month, country)."""
-    joined = star.fact.join(star.dim_datetime.select("datetime_id", "year", "month"), "datetime_id").join(
+    per_invoice = star.fact.groupBy("datetime_id", "customer_id", "invoice_id").agg(
+        F.sum("total").alias("revenue")
+    )
+    joined = per_invoice.join(star.dim_datetime.select("datetime_id", "year", "month"), "datetime_id").join(
         star.dim_customer.select("customer_id", "country"), "customer_id"
     )
     return joined.groupBy("year", "month", "country").agg(
         F.count_distinct("invoice_id").alias("num_invoices"),
-        F.sum("total").alias("total_revenue"),
+        F.sum("revenue").alias("total_revenue"),
     )
 
 
@@ -98,11 +101,12 @@ def running_revenue_by_country(star: Star) -> DataFrame:
 
 def top_products_per_country(star: Star, k: int = 10) -> DataFrame:
     """The ``k`` best-selling product members by units within each country."""
-    joined = star.fact.join(star.dim_product, "product_id").join(
+    per_pair = star.fact.groupBy("product_id", "customer_id").agg(F.sum("quantity").alias("q"))
+    joined = per_pair.join(star.dim_product, "product_id").join(
         star.dim_customer.select("customer_id", "country"), "customer_id"
     )
     units = joined.groupBy("country", "product_id", "stock_code", "description").agg(
-        F.sum("quantity").cast("bigint").alias("units")
+        F.sum("q").cast("bigint").alias("units")
     )
     ranked = top_k_per_group(
         units, ["country"], [F.col("units").desc(), F.col("product_id").asc()], k
@@ -142,8 +146,10 @@ def customer_revenue_ranking(star: Star, folder: str) -> DataFrame:
 
 def customer_cohort_retention(star: Star) -> DataFrame:
     """Active customers per first-purchase month and months since it."""
+    pairs = star.fact.select("customer_id", "datetime_id").distinct()
+    dates = star.dim_datetime.where(F.col("datetime").isNotNull())
     months = (
-        _dated_fact(star)
+        pairs.join(dates, "datetime_id")
         .select("customer_id", (F.col("year") * 12 + F.col("month") - 1).alias("ym"))
         .distinct()
     )
@@ -192,12 +198,21 @@ def repeat_purchase_gaps(star: Star) -> DataFrame:
 # --- per calendar -------------------------------------------------------------------
 
 
+def _per_date_invoice(star: Star) -> DataFrame:
+    """Fact lines and revenue per (date spelling, invoice), joined to parsed dates only."""
+    per_invoice = star.fact.groupBy("datetime_id", "invoice_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("total").alias("revenue")
+    )
+    dates = star.dim_datetime.where(F.col("datetime").isNotNull())
+    return per_invoice.join(dates, "datetime_id", "inner")
+
+
 def weekday_hour_activity(star: Star) -> DataFrame:
     """Invoices, lines and revenue by weekday (0 = Sunday) and hour."""
-    return _dated_fact(star).groupBy("weekday", "hour").agg(
+    return _per_date_invoice(star).groupBy("weekday", "hour").agg(
         F.count_distinct("invoice_id").alias("invoices"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("total").alias("revenue"),
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("revenue").alias("revenue"),
     )
 
 
@@ -208,9 +223,9 @@ def daily_revenue_trailing_week(star: Star) -> DataFrame:
     holds it and summed there, so no single-partition window is needed.
     """
     daily = (
-        _dated_fact(star)
+        _per_date_invoice(star)
         .groupBy(F.to_date("datetime").alias("date"))
-        .agg(F.count_distinct("invoice_id").alias("invoices"), F.sum("total").alias("revenue"))
+        .agg(F.count_distinct("invoice_id").alias("invoices"), F.sum("revenue").alias("revenue"))
     )
     fanned = daily.select(
         F.explode(F.sequence(F.col("date"), F.date_add("date", 6))).alias("date"), "revenue"

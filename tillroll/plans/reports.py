@@ -1,8 +1,11 @@
 """The three reports read by dashboards: top markets, top products, monthly revenue.
 
-Each report joins the fact to one dimension and aggregates; Spark plans the
-aggregation in two phases (partial per partition, final after the shuffle), so
-a country holding a third of all lines costs one partial row per partition.
+Each report first reduces the fact to one row per dimension key (two-phase
+aggregation: partial per partition, final after the shuffle, so a country
+holding a third of all lines costs one partial row per partition), then joins
+that much smaller table to the dimension and aggregates again. The full fact
+never crosses the network for a join, even when a dimension is too large to
+broadcast.
 Top-ten cuts break ties on the group keys so the same ten come out under any
 partitioning.
 """
@@ -20,11 +23,18 @@ TOP_K = 10
 
 
 def country_revenue_groups(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Lines and revenue per (country, iso) over the whole fact; NULLs form groups."""
-    joined = fact.join(customers, "customer_id", "inner")
+    """Lines and revenue per (country, iso) over the whole fact; NULLs form groups.
+
+    The fact is first reduced to one row per customer key, so only that many
+    rows meet the dimension in the join, however large the dimension is.
+    """
+    per_customer = fact.groupBy("customer_id").agg(
+        F.count("invoice_id").alias("n"), F.sum("total").alias("revenue")
+    )
+    joined = per_customer.join(customers, "customer_id", "inner")
     return joined.groupBy("country", "iso").agg(
-        F.count("invoice_id").alias("total_invoices"),
-        F.sum("total").alias("total_revenue"),
+        F.sum("n").cast("bigint").alias("total_invoices"),
+        F.sum("revenue").alias("total_revenue"),
     )
 
 
@@ -43,9 +53,11 @@ def report_customer_invoices(fact: DataFrame, customers: DataFrame, k: int = TOP
 
 
 def product_unit_groups(fact: DataFrame, products: DataFrame) -> DataFrame:
-    joined = fact.join(products, "product_id", "inner")
+    """Units per product member; the fact is reduced to one row per product key before the join."""
+    per_product = fact.groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    joined = per_product.join(products, "product_id", "inner")
     return joined.groupBy("product_id", "stock_code", "description").agg(
-        F.sum("quantity").cast("bigint").alias("total_quantity_sold")
+        F.sum("units").cast("bigint").alias("total_quantity_sold")
     )
 
 
@@ -60,12 +72,13 @@ def report_year_invoices(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
     Lines whose date did not parse form the (NULL, NULL) month, listed last.
     """
-    joined = fact.join(dates.select("datetime_id", "year", "month"), "datetime_id", "inner")
+    per_invoice = fact.groupBy("datetime_id", "invoice_id").agg(F.sum("total").alias("revenue"))
+    joined = per_invoice.join(dates.select("datetime_id", "year", "month"), "datetime_id", "inner")
     return (
         joined.groupBy("year", "month")
         .agg(
             F.count_distinct("invoice_id").alias("num_invoices"),
-            F.sum("total").alias("total_revenue"),
+            F.sum("revenue").alias("total_revenue"),
         )
         .orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last())
     )
