@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.sources.tables import run_concurrently
+
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("check_no", T.IntegerType()),
@@ -151,12 +153,12 @@ def run_checks(tables: Mapping[str, DataFrame | None], checks: Sequence[Check])
     for ch in checks:
         by_table.setdefault(ch.table, []).append(ch)
 
-    for name, group in by_table.items():
+    def check_table(name: str, group: list[Check]) -> None:
         df = tables.get(name)
         if df is None:
             for ch in group:
                 put(ch, None, "error")
-            continue
+            return
         scan = []
         for ch in group:
             if ch.kind == "schema":
@@ -174,6 +176,9 @@ def run_checks(tables: Mapping[str, DataFrame | None], checks: Sequence[Check])
             for i, ch in enumerate(scan):
                 observed = row[f"m{i}"]
                 put(ch, observed, _outcome(ch, observed))
+
+    # tables are checked side by side; each table's results land under distinct check numbers
+    run_concurrently({name: (lambda n=name, g=checks_of: check_table(n, g)) for name, checks_of in by_table.items()})
     return [results[ch.check_no] for ch in checks]
 
 

@@ -27,7 +27,7 @@ from tillroll.plans.models import RAW_TABLE, Star, read_inputs
 from tillroll.plans.reports import report_customer_invoices, report_product_invoices, report_year_invoices
 from tillroll.plans.warehouse import materialize_star, read_star, warehouse_star
 from tillroll.session import run_folder
-from tillroll.sources.tables import write_table
+from tillroll.sources.tables import write_tables
 
 REPORT_TABLES = ["report_customer_invoices", "report_product_invoices", "report_year_invoices"]
 
@@ -76,7 +76,7 @@ def report_stage(star: Star, folder: str) -> tuple[dict[str, DataFrame], list[Ch
 
     The report tables stay written when a check fails.
     """
-    written = {name: write_table(df, f"{folder}/{name}") for name, df in build_reports(star).items()}
+    written = write_tables(build_reports(star), folder)
     return written, gate(report_checks(written))
 
 
@@ -96,7 +96,7 @@ def build_warehouse(raw: DataFrame, countries: DataFrame, folder: str, strict: b
     stage(source_checks(raw))
     star = materialize_star(raw, countries, folder, strict=strict)
     stage(transform_checks(star))
-    written = {name: write_table(df, f"{folder}/{name}") for name, df in build_reports(star).items()}
+    written = write_tables(build_reports(star), folder)
     stage(report_checks(written))
     return results
 

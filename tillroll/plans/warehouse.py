@@ -29,7 +29,7 @@ from tillroll.plans.models import (
     read_inputs,
 )
 from tillroll.session import run_folder, table_path
-from tillroll.sources.tables import file_signature, write_table
+from tillroll.sources.tables import file_signature, write_table, write_tables
 
 STAR_TABLES = [
     "clean_retail",
@@ -48,11 +48,17 @@ def materialize_star(
     raw: DataFrame, countries: DataFrame, folder: str, strict: bool = False
 ) -> Star:
     """Write every layer of the star schema under ``folder`` and return readers of them."""
-    clean = write_table(clean_retail(raw), f"{folder}/clean_retail")
-    lookup = write_table(clean_country(countries), f"{folder}/clean_country")
-    customers = write_table(dim_customer(clean, lookup), f"{folder}/dim_customer")
-    products = write_table(dim_product(clean), f"{folder}/dim_product")
-    dates = write_table(dim_datetime(clean, strict=strict), f"{folder}/dim_datetime")
+    first = write_tables({"clean_retail": clean_retail(raw), "clean_country": clean_country(countries)}, folder)
+    clean, lookup = first["clean_retail"], first["clean_country"]
+    dims = write_tables(
+        {
+            "dim_customer": dim_customer(clean, lookup),
+            "dim_product": dim_product(clean),
+            "dim_datetime": dim_datetime(clean, strict=strict),
+        },
+        folder,
+    )
+    customers, products, dates = dims["dim_customer"], dims["dim_product"], dims["dim_datetime"]
     fact = write_table(fct_invoices(clean, dates, products, customers), f"{folder}/fct_invoices")
     return Star(clean, lookup, customers, products, dates, fact, folder)
 

@@ -9,6 +9,8 @@ executors without recomputing upstream layers).
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,25 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def run_concurrently(tasks: Mapping[str, Callable[[], object]], max_workers: int = 4) -> dict[str, object]:
+    """Run independent Spark actions from separate threads and return their results by name.
+
+    Spark schedules jobs from several threads side by side, so independent
+    writes and checks overlap their driver-side planning and share the
+    cluster's cores instead of queueing.
+    """
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write independent tables under ``folder`` concurrently; return readers by name."""
+    return run_concurrently({name: (lambda n=name, df=df: write_table(df, f"{folder}/{n}")) for name, df in tables.items()})
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table has been written at ``path`` (its folder holds a commit marker)."""
     jvm = spark.sparkContext._jvm
