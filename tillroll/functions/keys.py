@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 # Text that stands for a NULL natural value inside a hashed key.
 NULL_KEY_TOKEN = "_dbt_utils_surrogate_key_null_"
@@ -53,25 +52,16 @@ def double_text(col: Column | str) -> Column:
     return F.when(outside & s.rlike(_SCIENTIFIC), plain).otherwise(s)
 
 
-def _as_key_text(col: Column, dtype=None) -> Column:
-    if isinstance(dtype, (DoubleType, FloatType)):
-        return double_text(col)
-    return col.cast("string")
+def surrogate_key(*cols: Column | str) -> Column:
+    """MD5 key of the given columns: values cast to text, NULLs tokenised, joined by ``-``.
 
-
-def surrogate_key(*cols: Column | str, types: dict | None = None) -> Column:
-    """MD5 key of the given columns: text values joined by ``-``, NULLs tokenised.
-
-    ``types`` maps positional index to a Spark type when a column is a double
-    that must be rendered with :func:`double_text`; string column names are
-    resolved lazily, so doubles passed by name should be wrapped with
-    :func:`double_text` by the caller.
+    Doubles must be passed through :func:`double_text` first, as
+    :func:`product_key` does, so their text is plain decimal notation.
     """
     parts = []
-    for i, c in enumerate(cols):
+    for c in cols:
         col = F.col(c) if isinstance(c, str) else c
-        dtype = (types or {}).get(i)
-        parts.append(F.coalesce(_as_key_text(col, dtype), F.lit(NULL_KEY_TOKEN)))
+        parts.append(F.coalesce(col.cast("string"), F.lit(NULL_KEY_TOKEN)))
     return F.md5(F.concat_ws("-", *parts))
 
 

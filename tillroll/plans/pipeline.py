@@ -29,7 +29,6 @@ from tillroll.plans.warehouse import materialize_star, read_star, warehouse_star
 from tillroll.session import run_folder
 from tillroll.sources.tables import write_tables
 
-REPORT_TABLES = ["report_customer_invoices", "report_product_invoices", "report_year_invoices"]
 
 
 def source_checks(raw: DataFrame) -> list[CheckResult]:
