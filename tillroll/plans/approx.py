@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.relational import broadcast_if_small
 from tillroll.plans.models import STAR_SCHEMA_CTES, Star
 from tillroll.plans.warehouse import warehouse_star
+from tillroll.session import run_folder
 
 DISTINCT_RSD = 0.01
 # Estimates below this are replaced by exact counts.
@@ -33,15 +34,26 @@ HEAVY_HITTER_SHARE = 0.01
 
 
 def approx_distinct(
-    df: DataFrame, groups: Sequence[str], value: str, out: str, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    out: str,
+    rsd: float = DISTINCT_RSD,
+    exact_below: int = EXACT_BELOW,
+    folder: str | None = None,
 ) -> DataFrame:
     """Per group: an estimate of distinct non-NULL ``value``s (exact where the estimate is small) and the row count.
 
-    Groups are matched NULL-safely, so NULL group keys form groups.
+    Groups are matched NULL-safely, so NULL group keys form groups. With a
+    ``folder``, the per-group estimates (one row per group) are written once
+    and read back, so the fact is aggregated once rather than once per use.
     """
     est = df.groupBy(*groups).agg(
         F.approx_count_distinct(value, rsd).alias("__est"), F.count(F.lit(1)).alias("__rows")
     )
+    if folder is not None:
+        est.write.mode("overwrite").parquet(folder)
+        est = df.sparkSession.read.parquet(folder)
     small = est.where(F.col("__est") < exact_below).select(*[F.col(g).alias(f"__g_{g}") for g in groups])
     small = broadcast_if_small(small)
     cond = [df[g].eqNullSafe(small[f"__g_{g}"]) for g in groups]
@@ -60,17 +72,17 @@ def approx_distinct(
     )
 
 
-def approx_distinct_customers_by_month(star: Star) -> DataFrame:
+def approx_distinct_customers_by_month(star: Star, folder: str | None = None) -> DataFrame:
     """Estimated distinct customers and exact lines per (year, month) of the fact (NULL month included)."""
     joined = star.fact.join(star.dim_datetime.select("datetime_id", "year", "month"), "datetime_id")
-    out = approx_distinct(joined, ["year", "month"], "customer_id", "customers")
+    out = approx_distinct(joined, ["year", "month"], "customer_id", "customers", folder=folder)
     return out.select("year", "month", "customers", F.col("__rows").alias("lines"))
 
 
-def approx_distinct_invoices_by_country(star: Star) -> DataFrame:
+def approx_distinct_invoices_by_country(star: Star, folder: str | None = None) -> DataFrame:
     """Estimated distinct invoices and exact lines per (country, iso) group."""
     joined = star.fact.join(star.dim_customer, "customer_id")
-    out = approx_distinct(joined, ["country", "iso"], "invoice_id", "invoices")
+    out = approx_distinct(joined, ["country", "iso"], "invoice_id", "invoices", folder=folder)
     return out.select("country", "iso", "invoices", F.col("__rows").alias("lines"))
 
 
@@ -108,11 +120,11 @@ def top_stock_codes(star: Star, min_share: float = HEAVY_HITTER_SHARE) -> DataFr
 
 
 def query_approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_distinct_customers_by_month(warehouse_star(spark, tables_dir))
+    return approx_distinct_customers_by_month(warehouse_star(spark, tables_dir), run_folder(spark, "approx-months"))
 
 
 def query_approx_distinct_invoices_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_distinct_invoices_by_country(warehouse_star(spark, tables_dir))
+    return approx_distinct_invoices_by_country(warehouse_star(spark, tables_dir), run_folder(spark, "approx-countries"))
 
 
 def query_approx_unit_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
