@@ -87,3 +87,9 @@ def test_seed_rejects_missing_required_values(spark, tmp_path):
     with pytest.raises(L.SeedRejected):
         L.seed_lookup(bad, path)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_create_if_absent_load_of_nothing(spark, tmp_path):
+    raw = spark.createDataFrame([], RAW_SCHEMA)
+    out, reports = L.create_if_absent_load(raw, str(tmp_path / "wh"))
+    assert out.count() == 0 and reports == [] and out.columns[:2] == ["raw_table", "source_file"]
