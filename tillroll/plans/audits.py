@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import date_rule, parse_invoice_datetime
+from tillroll.functions.dates import date_rule, parse_invoice_datetime, utc_date
 from tillroll.functions.keys import customer_key
 from tillroll.operators.quality import duplicate_count
 from tillroll.operators.relational import broadcast_if_small, first_per_key
@@ -258,6 +258,38 @@ def country_lookup_conformance(countries: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, check string, observed bigint, outcome string")
 
 
+# Days after a month's last day within which its regular delivery is expected.
+MONTH_CLOSE_GRACE_DAYS = 7
+
+
+def late_revenue_by_month(raw: DataFrame, clean: DataFrame, grace_days: int = MONTH_CLOSE_GRACE_DAYS) -> DataFrame:
+    """Per invoice month: revenue of lines that reach the fact, and how much of it arrived after the month closed.
+
+    A clean line is credited with the first arrival (least ingested_at) of its
+    dedupe key; it is late when that arrival's UTC date is more than
+    ``grace_days`` after the last day of its invoice month, i.e. after the
+    month's regular delivery. Shows how much a month's report changes after it
+    is first published. Lines with unreadable dates have no month and are left out.
+    """
+    first_arrival = raw.groupBy(*DEDUPE_KEY).agg(F.min("ingested_at").alias("first_arrival"))
+    fa = first_arrival.select(*[F.col(k).alias(f"__fa_{k}") for k in DEDUPE_KEY], "first_arrival")
+    sold = clean.where(quarantine_reason().isNull())
+    cond = [sold[k].eqNullSafe(fa[f"__fa_{k}"]) for k in DEDUPE_KEY]
+    ts = parse_invoice_datetime("InvoiceDate")
+    lines = sold.join(fa, cond, "inner").select(
+        F.year(ts).cast("bigint").alias("year"),
+        F.month(ts).cast("bigint").alias("month"),
+        (F.col("Quantity") * F.col("UnitPrice")).alias("revenue"),
+        (utc_date("first_arrival") > F.date_add(F.last_day(F.to_date(ts)), grace_days)).alias("late"),
+    ).where(F.col("year").isNotNull())
+    return lines.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("late").alias("late_lines"),
+        F.sum("revenue").alias("revenue"),
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("revenue"))), F.lit(0.0)).alias("late_revenue"),
+    ).withColumn("late_share", F.col("late_revenue") / F.col("revenue"))
+
+
 # --- query entry points ------------------------------------------------------------
 
 
@@ -307,6 +339,11 @@ def query_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
     return revenue_reconciliation(warehouse_star(spark, tables_dir))
 
 
+def query_late_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_table(spark, tables_dir, RAW_TABLE)
+    return late_revenue_by_month(raw, warehouse_star(spark, tables_dir).clean)
+
+
 def query_country_lookup_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return country_lookup_conformance(warehouse_star(spark, tables_dir).countries)
 
@@ -440,3 +477,23 @@ SELECT CAST(length(r.InvoiceDate) AS INTEGER) AS length,
 FROM invoice_lines r LEFT JOIN date_fields f ON r.InvoiceDate = f.d
 GROUP BY 1, 2
 """
+
+LATE_REVENUE_BY_MONTH_SQL = STAR_SCHEMA_CTES + """,
+fa AS (
+  SELECT InvoiceNo, StockCode, InvoiceDate, CustomerID, min(ingested_at) AS first_arrival
+  FROM invoice_lines GROUP BY ALL),
+lines AS (
+  SELECT year(f.ts) AS year, month(f.ts) AS month, r.Quantity * r.UnitPrice AS revenue,
+         CAST(timezone('UTC', a.first_arrival) AS DATE) > last_day(CAST(f.ts AS DATE)) + 7 AS late
+  FROM clean_retail r
+  JOIN fa a ON r.InvoiceNo IS NOT DISTINCT FROM a.InvoiceNo AND r.StockCode IS NOT DISTINCT FROM a.StockCode
+           AND r.InvoiceDate IS NOT DISTINCT FROM a.InvoiceDate AND r.CustomerID IS NOT DISTINCT FROM a.CustomerID
+  JOIN date_fields f ON r.InvoiceDate = f.d
+  WHERE r.Quantity > 0 AND r.StockCode IS NOT NULL AND r.UnitPrice > 0 AND r.CustomerID IS NOT NULL
+    AND f.ts IS NOT NULL)
+SELECT CAST(year AS BIGINT) AS year, CAST(month AS BIGINT) AS month, count(*) AS lines,
+       count(*) FILTER (WHERE late) AS late_lines, sum(revenue) AS revenue,
+       coalesce(sum(revenue) FILTER (WHERE late), 0.0) AS late_revenue,
+       coalesce(sum(revenue) FILTER (WHERE late), 0.0) / sum(revenue) AS late_share
+FROM lines GROUP BY 1, 2
+"""
