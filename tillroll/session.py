@@ -38,24 +38,27 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
     return spark
 
 
+_fallback_roots: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate data: the session's checkpoint folder.
 
     When the session names none (local runs and tests), a private folder is
-    created once and registered as the checkpoint folder.
+    created once per application and registered as the checkpoint folder; on
+    a cluster a missing setting is an error, since a machine-local folder would
+    not be shared.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or _fallback_roots.get(sc.applicationId)
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_DIR_KEY} to a shared folder; jobs write intermediate tables there"
             )
         root = tempfile.mkdtemp(prefix="tillroll-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+        _fallback_roots[sc.applicationId] = root
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
