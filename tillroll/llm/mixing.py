@@ -88,42 +88,43 @@ def mix_sources(
     leaf = F.array(*(F.coalesce(c.cast("string"), F.lit("")) for c in levels.values()))
     size = word_count(text_column) if tokens is None else tokens.cast("long")
     key = F.xxhash64(id_column, text_column)
-    sizes = work.save(docs.select(leaf.alias("_leaf"), key.alias("key"), size.alias("tokens")), "sizes")
+    sizes = work.save(docs.select(leaf.alias("leaf"), key.alias("key"), size.alias("tokens")), "sizes")
 
-    totals = sizes.groupBy("_leaf").agg(F.sum("tokens").alias("tokens")).limit(MOST_LEAVES + 1).collect()
+    totals = sizes.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).limit(MOST_LEAVES + 1).collect()
     if len(totals) > MOST_LEAVES:
         raise ValueError(f"more than {MOST_LEAVES} leaves; use fewer or coarser levels")
-    held = {tuple(row["_leaf"]): row["tokens"] for row in totals}
+    held = {tuple(row["leaf"]): row["tokens"] for row in totals}
     plan = []
     for path, wanted in split_budget(held, mix).items():
         whole = min(int(wanted // held[path]), mix.epochs) if held[path] else int(mix.budget_share > 0)
         plan.append((list(path), whole, float(wanted - whole * held[path])))
-    plans = docs.sparkSession.createDataFrame(plan, "_leaf array<string>, _whole int, _rest double")
+    plans = docs.sparkSession.createDataFrame(plan, "leaf array<string>, whole int, rest double")
 
-    placed = sizes.join(F.broadcast(plans), "_leaf").where("_rest > 0").withColumn("place", _place(F.col("key"), mix.seed))
+    placed = sizes.join(F.broadcast(plans), "leaf").where("rest > 0").withColumn("place", _place(F.col("key"), mix.seed))
     part = F.shiftrightunsigned("place", 64 - ORDER_PARTS.bit_length() + 1)
     placed = placed.withColumn("part", part)
-    parts = placed.groupBy("_leaf", "part").agg(F.sum("tokens").alias("in_part"))
-    upto = Window.partitionBy("_leaf").orderBy("part")
+    parts = placed.groupBy("leaf", "part").agg(F.sum("tokens").alias("in_part"))
+    upto = Window.partitionBy("leaf").orderBy("part")
     parts = parts.withColumn("before", F.sum("in_part").over(upto) - F.col("in_part"))
-    last = placed.join(parts, ["_leaf", "part"]).where("before < _rest and before + in_part >= _rest")
-    inside = Window.partitionBy("_leaf", "part").orderBy("order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = placed.join(parts, ["leaf", "part"]).where("before < rest and before + in_part >= rest")
+    inside = Window.partitionBy("leaf", "part").orderBy("order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last = last.withColumn("order", _unsigned("place"))
-    reached = last.withColumn("upto", F.col("before") + F.sum("tokens").over(inside)).where("upto >= _rest")
-    ends = reached.groupBy("_leaf").agg(F.min("order").alias("_end"))
-    plans = work.save(plans.join(ends, "_leaf", "left"), "plans")
+    reached = last.withColumn("upto", F.col("before") + F.sum("tokens").over(inside)).where("upto >= rest")
+    ends = reached.groupBy("leaf").agg(F.min("order").alias("end"))
+    plans = work.save(plans.join(ends, "leaf", "left"), "plans")
 
     names = [c for c in docs.columns if c != "epoch"]
-    used = docs.select(*names, leaf.alias("_leaf"), key.alias("_key")).join(F.broadcast(plans), "_leaf")
-    more = (F.col("_rest") > 0) & (_unsigned(_place(F.col("_key"), mix.seed)) <= F.col("_end"))
-    uses = F.col("_whole") + F.coalesce(more, F.lit(False)).cast("int")
+    given = docs.select(*(F.col(c).alias(f"_{i}") for i, c in enumerate(names)), leaf.alias("leaf"), key.alias("key"))
+    used = given.join(F.broadcast(plans), "leaf")
+    more = (F.col("rest") > 0) & (_unsigned(_place(F.col("key"), mix.seed)) <= F.col("end"))
+    uses = F.col("whole") + F.coalesce(more, F.lit(False)).cast("int")
     epochs = F.when(uses > 0, F.sequence(F.lit(0), uses - 1))
-    return used.select(*names, F.explode(epochs).alias("epoch"))
+    return used.select(*(F.col(f"_{i}").alias(c) for i, c in enumerate(names)), F.explode(epochs).alias("epoch"))
 
 
 def _place(key: Column, seed: int) -> Column:
     """A document's place in the random order of its leaf's last epoch."""
-    return F.xxhash64(F.lit(seed), F.col("_whole"), key)
+    return F.xxhash64(F.lit(seed), F.col("whole"), key)
 
 
 def _unsigned(place: str | Column) -> Column:

@@ -34,7 +34,7 @@ from tillroll.llm.workspace import Workspace
 #: Column of texts -> (index of the first text, members, first member of each text) for slices of it.
 SetMaker = Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray]]]
 
-BLOCK_MEMBERS = 1 << 21
+BLOCK_BYTES = 1 << 24
 BLOCK_NODES = 64
 MOST_SMALL_BLOCKS = 32
 
@@ -89,105 +89,88 @@ def sign_texts(texts: DataFrame, make_sets: SetMaker, likeness: Likeness) -> Dat
     return map_batches(hashed, sign, "id long, text_hash long, node long, n_members long, bands array<long>")
 
 
+def band_rows(texts: DataFrame, make_sets: SetMaker, likeness: Likeness) -> DataFrame:
+    """(node, key) for every band of each row of (node, text); a batch's repeated nodes count once."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = likeness.hasher()
+        for batch in batches:
+            names, at = np.unique(np.asarray(batch["node"]), return_index=True)
+            text = batch["text"].take(pa.array(at))
+            for first, values, firsts in make_sets(text):
+                full = names[first : first + len(firsts) - 1][np.diff(firsts) > 0]
+                if len(full):
+                    keys = hasher.band_keys(hasher.minima(values, firsts))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(full, hasher.bands)), pa.array(keys.ravel())], ["node", "key"])
+
+    return map_batches(texts, sign, "node long, key long")
+
+
 def set_nodes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A 64-bit name for each set, equal for equal sets."""
     return mix(np.add.reduceat(mix(values + np.uint64(1)), starts)).view(np.int64)
 
 
-def similar_nodes(texts: DataFrame, signed: DataFrame, make_sets: SetMaker, likeness: Likeness, work: Workspace) -> DataFrame:
-    """(node, root) for every node of ``signed`` that is linked with another."""
-    clusters = connected_components(candidate_links(signed), work, "clusters")
-    links = work.save(confirmed_links(texts, signed, clusters, make_sets, likeness), "links")
+def similar_nodes(members: DataFrame, fetch: Callable[[DataFrame], DataFrame], make_sets: SetMaker, likeness: Likeness, work: Workspace) -> DataFrame:
+    """(node, root) for every node that is linked with another.
+
+    ``members`` holds (node, key) for each band of each node's set. ``fetch``
+    takes (node, cluster) for nodes that share a key with others, and returns
+    (cluster, node, text), one row for each.
+    """
+    clusters = connected_components(candidate_links(members), work, "clusters")
+    texts = work.save(fetch(clusters.withColumnRenamed("root", "cluster")), "texts")
+    links = work.save(confirmed_links(texts, make_sets, likeness), "links")
     return connected_components(links, work, "similar")
 
 
-def candidate_links(signed: DataFrame) -> DataFrame:
+def candidate_links(members: DataFrame) -> DataFrame:
     """Each node linked to the smallest node that shares a band key with it."""
-    members = signed.select("node", F.explode("bands").alias("key"))
     buckets = members.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
     shared = members.join(buckets.where("least < most"), "key").where("node != least")
     return shared.select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
 
 
-def confirmed_links(
-    texts: DataFrame, signed: DataFrame, clusters: DataFrame, make_sets: SetMaker, likeness: Likeness
-) -> DataFrame:
+def confirmed_links(texts: DataFrame, make_sets: SetMaker, likeness: Likeness) -> DataFrame:
     """Links between nodes of a cluster whose full sets are similar enough: one spanning tree per group compared."""
-    picks = (
-        signed.where("node is not null")
-        .select("node", "id", "text_hash", "n_members")
-        .join(clusters.withColumnRenamed("root", "cluster"), "node")
-        .groupBy("cluster", "node")
-        .agg(F.min(F.struct("id", "text_hash")).alias("pick"), F.first("n_members").alias("n_members"))
-    )
-    blocks = picks.groupBy("cluster").agg(
+    blocks = texts.groupBy("cluster").agg(
         F.greatest(
-            F.ceil(F.sum("n_members") / BLOCK_MEMBERS),
+            F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES),
             F.least(F.ceil(F.count("*") / BLOCK_NODES), F.lit(MOST_SMALL_BLOCKS)),
         ).alias("blocks")
     )
-    wanted = picks.join(blocks, "cluster").select(
-        "cluster", "node", "blocks", F.col("pick.id").alias("pick_id"), F.col("pick.text_hash").alias("text_hash")
-    )
-    hashed = texts.select("id", "text", F.xxhash64("text").alias("text_hash"))
-    found = hashed.join(wanted, (hashed.text_hash == wanted.text_hash) & hashed.id.eqNullSafe(wanted.pick_id))
-    sets = map_batches(
-        found.select("cluster", "node", "blocks", "text"),
-        _whole_sets(make_sets),
-        "cluster long, node long, blocks long, members binary",
-    )
     own = F.pmod(F.xxhash64("node"), "blocks")
     others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: i != own)
     meets = F.transform(others, lambda i: F.least(i, own) * F.col("blocks") + F.greatest(i, own))
-    dealt = sets.select(
-        "cluster", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(meets)).alias("pair"),
-        "node", "members",
-    )
+    pairs = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(meets)
+    dealt = texts.join(blocks.where("blocks > 0"), "cluster").select("cluster", F.explode(pairs).alias("pair"), "node", "text")
     together = dealt.repartition("cluster", "pair").sortWithinPartitions("cluster", "pair")
-    return map_batches(together, _compare_groups(likeness), "a long, b long").distinct()
-
-
-def _whole_sets(make_sets: SetMaker):
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, values, firsts in make_sets(batch["text"]):
-                part = batch.slice(first, len(firsts) - 1)
-                data = pa.py_buffer(np.ascontiguousarray(values))
-                offsets = pa.py_buffer((firsts * 8).astype(np.int32))
-                members = pa.Array.from_buffers(pa.binary(), len(firsts) - 1, [None, offsets, data])
-                yield pa.RecordBatch.from_arrays(
-                    [part["cluster"], part["node"], part["blocks"], members], ["cluster", "node", "blocks", "members"]
-                )
-
-    return build
 
-
-def _compare_groups(likeness: Likeness):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = likeness.hasher()
-        for nodes, sets in _groups(batches):
+        for nodes, sets in _groups(batches, make_sets):
             pairs = linked_pairs(sets, likeness, hasher)
             if pairs:
                 left, right = zip(*pairs, strict=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([nodes[i] for i in left], pa.int64()), pa.array([nodes[i] for i in right], pa.int64())],
-                    ["a", "b"],
-                )
+                ends = [pa.array([nodes[i] for i in side], pa.int64()) for side in (left, right)]
+                yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
 
-    return compare
+    return map_batches(together, compare, "a long, b long").distinct()
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """The rows of each (cluster, pair), which lie together; a repeated node counts once."""
+def _groups(batches: Iterator[pa.RecordBatch], make_sets: SetMaker) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Nodes and sets of each (cluster, pair), whose rows lie together; a repeated node counts once."""
     key, nodes = None, {}
     for batch in batches:
-        rows = zip(*(batch[c].to_pylist() for c in ("cluster", "pair", "node", "members")), strict=True)
-        for cluster, pair, node, members in rows:
-            if (cluster, pair) != key:
-                if len(nodes) > 1:
-                    yield list(nodes), list(nodes.values())
-                key, nodes = (cluster, pair), {}
-            nodes.setdefault(node, np.frombuffer(members, np.uint64))
+        keys = list(zip(batch["cluster"].to_pylist(), batch["pair"].to_pylist(), strict=True))
+        names = batch["node"].to_pylist()
+        for first, values, firsts in make_sets(batch["text"]):
+            for i, (a, b) in enumerate(zip(firsts[:-1], firsts[1:], strict=True), first):
+                if keys[i] != key:
+                    if len(nodes) > 1:
+                        yield list(nodes), list(nodes.values())
+                    key, nodes = keys[i], {}
+                nodes.setdefault(names[i], values[a:b])
     if len(nodes) > 1:
         yield list(nodes), list(nodes.values())
 

@@ -25,6 +25,9 @@ from tillroll.session import read_table
 BUCKET_BITS = 18
 FOLDS = 4
 
+#: Chi-squared score below which a word's link with a category is likely chance, given how many words there are.
+LEAST_SCORE = 18.0
+
 #: Letters and bytes of other scripts stay, everything else separates words.
 _LETTERS = np.full(256, 32, dtype=np.uint8)
 _LETTERS[65:91] = np.arange(65, 91)
@@ -83,8 +86,9 @@ def fit_words(rows: np.ndarray, buckets: np.ndarray, earlier: np.ndarray, y: np.
     with_both = np.bincount(buckets, y[rows], minlength=size)
     expected = with_word * positive / max(n, 1)
     spread = expected * (1 - positive / max(n, 1)) * (1 - with_word / max(n, 1)) + 0.5
-    telling = np.argsort(-((with_both - expected) ** 2 / spread), kind="stable")[:words]
-    chosen = np.sort(telling[with_word[telling] > 1])
+    score = (with_both - expected) ** 2 / spread
+    telling = np.argsort(-score, kind="stable")[:words]
+    chosen = np.sort(telling[score[telling] >= LEAST_SCORE])
     at = np.searchsorted(chosen, buckets)
     known = np.flatnonzero((at < len(chosen)) & (chosen[np.minimum(at, len(chosen) - 1)] == buckets)) if len(chosen) else []
     x = np.zeros((n, len(chosen) + earlier.shape[1] + 1), dtype=np.float32)

@@ -11,6 +11,7 @@ record, which refers to that page instead of repeating its payload.
 
 from __future__ import annotations
 
+import gzip
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -34,7 +35,7 @@ RECORDS = """record_id string, record_type string, target_uri string, refers_to
 
 
 def write_archive(pages: DataFrame, folder: str, date: datetime, id_column: str = "page_id") -> None:
-    """Write one record per row of (id, url, html) to archive files in a new folder.
+    """Write one record per row of (id, url, html) to gzipped archive files in a new folder.
 
     A NULL html is an empty page, a NULL url is left out. Of pages with equal
     payloads of at least 100 bytes the one with the smallest id is written in
@@ -63,7 +64,7 @@ def write_archive(pages: DataFrame, folder: str, date: datetime, id_column: str
     cut = rows.select("*", total.alias("total"), F.size(numbers).alias("segments"), F.explode(numbers).alias("number"))
     part = F.substring(F.col("block"), (F.col("number") - 1) * SEGMENT_BYTES + 1, F.lit(SEGMENT_BYTES))
     records = cut.withColumn("part", part).select(_record(date).cast("string").alias("value"))
-    records.write.option("lineSep", _CRLF).option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    records.write.option("lineSep", _CRLF).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(folder)
 
 
 def chunked(payload: Column) -> Column:
@@ -130,7 +131,9 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_records(content: bytes) -> Iterator[dict]:
-    """The records of one archive file. Content-Length alone says where a record ends, whatever its block holds."""
+    """The records of one archive file, plain or gzipped. Content-Length alone says where a record ends."""
+    if content.startswith(b"\x1f\x8b"):
+        content = gzip.decompress(content)
     at = 0
     while (at := _skip_breaks(content, at)) < len(content):
         end = content.find(b"\r\n\r\n", at)

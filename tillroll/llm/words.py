@@ -116,7 +116,7 @@ def shingle_hashes(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np
     runs = words.copy()
     factor = np.uint64(1)
     with np.errstate(over="ignore"):
-        for step in range(1, size):
+        for step in range(1, min(size, total)):
             factor = factor * _SHINGLE_BASE
             runs[: total - step] += words[step:] * factor
     n_shingles = np.where(counts == 0, 0, np.maximum(counts - size + 1, 1))
