@@ -30,20 +30,21 @@ def connected_components(links: DataFrame, work: Workspace, name: str = "compone
     result is empty.
     """
     links = links.where("a != b")
-    stars = work.save(map_batches(links, _forest, LINKS).distinct(), f"{name}-0")
-    seen, step = None, 0
-    while (mark := _fingerprint(stars)) != seen:
-        seen, step = mark, step + 1
+    stars, step = work.save(map_batches(links, _forest, LINKS).distinct(), f"{name}-0"), 0
+    while not _all_stars(stars):
+        step += 1
         stars = work.save(_small_star(_large_star(stars)), f"{name}-{step}")
         work.discard(f"{name}-{step - 1}")
     roots = stars.select("b").distinct()
     return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots.select("b", "b"))
 
 
-def _fingerprint(stars: DataFrame) -> tuple:
-    hashed = F.xxhash64("a", "b")
-    row = stars.agg(F.count("*"), F.bit_xor(hashed), F.sum(F.pmod(hashed, F.lit(1 << 31)))).first()
-    return tuple(row)
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has either one link upwards or links from below."""
+    ends = links.select(F.col("a").alias("node"), F.lit(2).alias("up")).union(links.select("b", F.lit(1)))
+    # A node with one link up sums to 2; a root has only ones.
+    nodes = ends.groupBy("node").agg(F.max("up").alias("most"), F.sum("up").alias("total"))
+    return nodes.where("most = 2 and total > 2").isEmpty()
 
 
 def _large_star(stars: DataFrame) -> DataFrame:
