@@ -282,6 +282,7 @@ def query_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("patterns", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in PATTERN_KINDS]
+    kinds = F.transform("patterns", lambda s: s["kind"])
+    counts = [(F.size("patterns") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in PATTERN_KINDS]
     base = F.sha2(listed(F.col("patterns")).cast("binary"), 256)
     return found.select("doc_id", *counts, base.alias("base_sha256"), listed(F.concat("patterns", "secrets")).alias("spans"))
