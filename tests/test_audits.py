@@ -35,3 +35,19 @@ def test_dedupe_is_idempotent_and_order_free(spark):
     shuffled = models.clean_retail(raw.repartition(7).sortWithinPartitions("Country"))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(once).count() == 0
+
+
+def test_audits_follow_the_fact_where_a_display_name_repeats(spark, tmp_path):
+    folder = tables_dir("sf0.001")
+    raw = spark.read.parquet(f"{folder}/invoice_lines.parquet")
+    countries = spark.read.parquet(f"{folder}/country_lookup.parquet")
+    name = raw.where("Country is not null").groupBy("Country").count().orderBy("count", ascending=False).first().Country
+    again = countries.where(countries.nicename == name).limit(1).selectExpr("id + 10000 AS id", "iso", "name", "nicename", "iso3", "numcode", "phonecode")
+    star = warehouse.materialize_star(raw, countries.union(again), str(tmp_path))
+    facts = star.fact.groupBy().agg({"*": "count", "total": "sum"}).first()
+    recon = audits.delivery_reconciliation(raw, star.countries).collect()
+    assert sum(r.fact_lines for r in recon) == facts["count(1)"] > star.clean.where(audits.quarantine_reason().isNull()).count()
+    assert math.isclose(sum(r.fact_revenue for r in recon), facts["sum(total)"], rel_tol=1e-9)
+    dated = star.fact.join(star.dim_datetime.where("datetime is not null"), "datetime_id")
+    late = audits.late_revenue_by_month(raw, star.clean, star.countries).collect()
+    assert sum(r.lines for r in late) == dated.count()

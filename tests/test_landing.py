@@ -40,6 +40,12 @@ def test_create_if_absent(spark, tmp_path):
     assert create_if_absent(spark.range(2), path) is True
     assert create_if_absent(spark.range(5), path) is False
     assert spark.read.parquet(path).count() == 2
+    # what an interrupted write leaves behind is no table
+    half = tmp_path / "half"
+    half.mkdir()
+    (half / "part-00000.parquet").write_bytes(b"PAR1")
+    assert create_if_absent(spark.range(3), str(half)) is True
+    assert spark.read.parquet(str(half)).count() == 3
 
 
 def test_first_file_wins(spark, tmp_path):

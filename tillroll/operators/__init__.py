@@ -1,8 +1,7 @@
-"""Reusable table operators: first-row-per-key dedupe, size-checked broadcast
-lookups, star joins, top-k, and the data-quality checks."""
+"""Reusable table operators: first-row-per-key dedupe, lookups,
+star joins, top-k, and the data-quality checks."""
 
 from tillroll.operators.relational import (
-    broadcast_if_small,
     first_per_key,
     lookup_left_join,
     star_join,
@@ -11,7 +10,6 @@ from tillroll.operators.relational import (
 )
 
 __all__ = [
-    "broadcast_if_small",
     "first_per_key",
     "lookup_left_join",
     "star_join",

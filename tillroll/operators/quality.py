@@ -13,8 +13,9 @@ column).
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,32 +154,32 @@ def run_checks(tables: Mapping[str, DataFrame | None], checks: Sequence[Check])
     for ch in checks:
         by_table.setdefault(ch.table, []).append(ch)
 
-    def check_table(name: str, group: list[Check]) -> None:
-        df = tables.get(name)
-        if df is None:
-            for ch in group:
-                put(ch, None, "error")
-            return
-        scan = []
+    def scan(df: DataFrame, group: list[Check]) -> None:
+        row = df.agg(*[_metric(ch, i) for i, ch in enumerate(group)]).first()
+        for i, ch in enumerate(group):
+            put(ch, row[f"m{i}"], _outcome(ch, row[f"m{i}"]))
+
+    def count_duplicates(df: DataFrame, ch: Check) -> None:
+        n = float(duplicate_count(df, ch.column))
+        put(ch, n, _outcome(ch, n))
+
+    # scans and duplicate counts run side by side; results land under distinct check numbers
+    tasks: dict[str, Callable[[], None]] = {}
+    for name, group in by_table.items():
+        df, scanned = tables.get(name), []
         for ch in group:
-            if ch.kind == "schema":
+            if df is None or (ch.column is not None and ch.column not in df.columns):
+                put(ch, None, "error")
+            elif ch.kind == "schema":
                 n = float(_schema_mismatches(df, ch.columns))
                 put(ch, n, "pass" if n == 0 else "fail")
-            elif ch.column is not None and ch.column not in df.columns:
-                put(ch, None, "error")
             elif ch.kind == "duplicates":
-                n = float(duplicate_count(df, ch.column))
-                put(ch, n, _outcome(ch, n))
+                tasks[f"{name} {ch.check_no}"] = partial(count_duplicates, df, ch)
             else:
-                scan.append(ch)
-        if scan:
-            row = df.agg(*[_metric(ch, i) for i, ch in enumerate(scan)]).first()
-            for i, ch in enumerate(scan):
-                observed = row[f"m{i}"]
-                put(ch, observed, _outcome(ch, observed))
-
-    # tables are checked side by side; each table's results land under distinct check numbers
-    run_concurrently({name: (lambda n=name, g=checks_of: check_table(n, g)) for name, checks_of in by_table.items()})
+                scanned.append(ch)
+        if scanned:
+            tasks[name] = partial(scan, df, scanned)
+    run_concurrently(tasks, max_workers=8)
     return [results[ch.check_no] for ch in checks]
 
 

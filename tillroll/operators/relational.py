@@ -5,8 +5,8 @@ Design notes for large inputs:
 * ``first_per_key`` is a ``row_number`` window filtered to 1. Spark plans it
   with a partial ``WindowGroupLimit`` before the shuffle, so a hot key sends at
   most one row per map partition across the network.
-* ``broadcast_if_small`` broadcasts a side only after counting that it holds at
-  most ``max_rows`` rows; otherwise the join is left to the planner and AQE.
+* Joins carry no broadcast hints: the planner and adaptive execution choose from
+  the sizes in bytes that they know.
 * ``top_k`` is ``orderBy().limit()``, planned as ``TakeOrderedAndProject``:
   each partition keeps its own k best rows, so only k rows per partition move.
 """
@@ -18,9 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookups larger than this are joined without a broadcast hint.
-DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -42,27 +39,19 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when the table is proven to hold at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup_left_join(
     df: DataFrame,
     lookup: DataFrame,
     left_on: str,
     right_on: str,
     columns: Sequence[str],
-    max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Add ``columns`` of ``lookup`` where ``df[left_on]`` equals ``lookup[right_on]`` exactly.
 
     Rows without a match get NULLs; a row matching several lookup rows appears
-    once per match. The lookup is broadcast when its size is proven small.
+    once per match.
     """
     right = lookup.select(F.col(right_on).alias("__lookup_key"), *[F.col(c) for c in columns])
-    right = broadcast_if_small(right, max_rows)
     joined = df.join(right, df[left_on] == right["__lookup_key"], "left")
     return joined.drop("__lookup_key")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import epoch_micros_utc, parse_invoice_datetime
-from tillroll.operators.relational import broadcast_if_small, global_rank, top_k_per_group
+from tillroll.operators.relational import global_rank, top_k_per_group
 from tillroll.plans.models import STAR_SCHEMA_CTES, Star
 from tillroll.plans.reports import country_revenue_groups, report_year_invoices
 from tillroll.plans.warehouse import warehouse_star
@@ -119,14 +119,6 @@ def top_products_per_country(star: Star, k: int = 10) -> DataFrame:
 # --- per customer ------------------------------------------------------------------
 
 
-def customer_totals(star: Star) -> DataFrame:
-    return star.fact.groupBy("customer_id").agg(
-        F.count_distinct("invoice_id").alias("invoices"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.sum("total").alias("revenue"),
-    )
-
-
 def customer_revenue_ranking(star: Star, folder: str) -> DataFrame:
     """Every customer member's invoices, units and revenue, ranked by revenue (ties share).
 
@@ -357,7 +349,7 @@ def product_pairs_bought_together(star: Star, folder: str, k: int = 100, start:
         threshold = support.orderBy(F.col("support").desc()).limit(m).agg(F.min("support")).first()[0]
         if threshold is None:
             return spark.createDataFrame([], "code_a string, code_b string, invoices bigint")
-        inside = broadcast_if_small(support.where(F.col("support") >= threshold).select("stock_code"))
+        inside = support.where(F.col("support") >= threshold).select("stock_code")
         rows = _pair_counts(baskets.join(inside, "stock_code")).orderBy(*order).limit(k).collect()
         kth = rows[-1]["invoices"] if len(rows) == k else 0
         outside_best = support.where(F.col("support") < threshold).agg(F.max("support")).first()[0]

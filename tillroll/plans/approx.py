@@ -1,10 +1,9 @@
 """Approximate summaries for dashboards over very large facts.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``) at 1% relative
-  standard deviation, a fixed-size sketch per group merged across partitions.
-  Groups whose estimate is small are recounted exactly, so small counts (where
-  a dashboard reader notices an off-by-one) are always right; only those
-  groups' rows take the exact path.
+* Distinct counts use HyperLogLog sketches of 2**14 registers, merged across
+  partitions in one pass: a relative standard error under 1%. A sketch lists its
+  values until there are many, so small counts (where a dashboard reader notices
+  an off-by-one) come out exact.
 * Quantiles use ``percentile_approx`` (a Greenwald-Khanna summary per group);
   with the default accuracy the rank error is at most 1/10000 of the group's
   lines and every answer is a value present in the group.
@@ -21,69 +20,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.relational import broadcast_if_small
 from tillroll.plans.models import STAR_SCHEMA_CTES, Star
 from tillroll.plans.warehouse import warehouse_star
-from tillroll.session import run_folder
 
-DISTINCT_RSD = 0.01
-# Estimates below this are replaced by exact counts.
-EXACT_BELOW = 200
+SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10000
 HEAVY_HITTER_SHARE = 0.01
 
 
-def approx_distinct(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    out: str,
-    rsd: float = DISTINCT_RSD,
-    exact_below: int = EXACT_BELOW,
-    folder: str | None = None,
-) -> DataFrame:
-    """Per group: an estimate of distinct non-NULL ``value``s (exact where the estimate is small) and the row count.
-
-    Groups are matched NULL-safely, so NULL group keys form groups. With a
-    ``folder``, the per-group estimates (one row per group) are written once
-    and read back, so the fact is aggregated once rather than once per use.
-    """
-    est = df.groupBy(*groups).agg(
-        F.approx_count_distinct(value, rsd).alias("__est"), F.count(F.lit(1)).alias("__rows")
-    )
-    if folder is not None:
-        est.write.mode("overwrite").parquet(folder)
-        est = df.sparkSession.read.parquet(folder)
-    small = est.where(F.col("__est") < exact_below).select(*[F.col(g).alias(f"__g_{g}") for g in groups])
-    small = broadcast_if_small(small)
-    cond = [df[g].eqNullSafe(small[f"__g_{g}"]) for g in groups]
-    exact = (
-        df.join(small, cond, "left_semi")
-        .groupBy(*groups)
-        .agg(F.count_distinct(value).alias("__exact"))
-        .select(*[F.col(g).alias(f"__x_{g}") for g in groups], "__exact")
-    )
-    cond2 = [est[g].eqNullSafe(exact[f"__x_{g}"]) for g in groups]
-    joined = est.join(exact, cond2, "left")
-    return joined.select(
-        *groups,
-        F.coalesce(F.col("__exact"), F.col("__est")).cast("bigint").alias(out),
-        F.col("__rows").cast("bigint").alias("__rows"),
+def approx_distinct(df: DataFrame, groups: Sequence[str], value: str, out: str) -> DataFrame:
+    """Per group: an estimate of distinct non-NULL ``value``s, and the exact number of rows as ``lines``."""
+    sketch = F.hll_sketch_agg(value, F.lit(SKETCH_BITS))
+    return df.groupBy(*groups).agg(
+        F.hll_sketch_estimate(sketch).cast("bigint").alias(out), F.count(F.lit(1)).cast("bigint").alias("lines")
     )
 
 
-def approx_distinct_customers_by_month(star: Star, folder: str | None = None) -> DataFrame:
+def approx_distinct_customers_by_month(star: Star) -> DataFrame:
     """Estimated distinct customers and exact lines per (year, month) of the fact (NULL month included)."""
     joined = star.fact.join(star.dim_datetime.select("datetime_id", "year", "month"), "datetime_id")
-    out = approx_distinct(joined, ["year", "month"], "customer_id", "customers", folder=folder)
-    return out.select("year", "month", "customers", F.col("__rows").alias("lines"))
+    return approx_distinct(joined, ["year", "month"], "customer_id", "customers")
 
 
-def approx_distinct_invoices_by_country(star: Star, folder: str | None = None) -> DataFrame:
+def approx_distinct_invoices_by_country(star: Star) -> DataFrame:
     """Estimated distinct invoices and exact lines per (country, iso) group."""
-    joined = star.fact.join(star.dim_customer, "customer_id")
-    out = approx_distinct(joined, ["country", "iso"], "invoice_id", "invoices", folder=folder)
-    return out.select("country", "iso", "invoices", F.col("__rows").alias("lines"))
+    return approx_distinct(star.fact.join(star.dim_customer, "customer_id"), ["country", "iso"], "invoice_id", "invoices")
 
 
 def approx_unit_price_quantiles(clean: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -120,11 +81,11 @@ def top_stock_codes(star: Star, min_share: float = HEAVY_HITTER_SHARE) -> DataFr
 
 
 def query_approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_distinct_customers_by_month(warehouse_star(spark, tables_dir), run_folder(spark, "approx-months"))
+    return approx_distinct_customers_by_month(warehouse_star(spark, tables_dir))
 
 
 def query_approx_distinct_invoices_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_distinct_invoices_by_country(warehouse_star(spark, tables_dir), run_folder(spark, "approx-countries"))
+    return approx_distinct_invoices_by_country(warehouse_star(spark, tables_dir))
 
 
 def query_approx_unit_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import date_rule, parse_invoice_datetime, utc_date
 from tillroll.functions.keys import customer_key
 from tillroll.operators.quality import duplicate_count
-from tillroll.operators.relational import broadcast_if_small, first_per_key
+from tillroll.operators.relational import first_per_key
 from tillroll.plans.models import (
     DEDUPE_KEY,
     DEDUPE_ORDER,
@@ -25,7 +25,7 @@ from tillroll.plans.models import (
 )
 from tillroll.plans.reports import country_revenue_groups, report_year_invoices
 from tillroll.plans.warehouse import warehouse_star
-from tillroll.session import read_table, run_folder
+from tillroll.session import read_table
 
 KEY_LIKE_COLUMNS = ["InvoiceNo", "StockCode", "InvoiceDate", "CustomerID"]
 
@@ -106,7 +106,7 @@ def dedupe_audit(raw: DataFrame) -> DataFrame:
 
 def unmatched_countries(clean: DataFrame, countries: DataFrame) -> DataFrame:
     """Country texts of clean lines that equal no lookup display name, with lines, customers, revenue."""
-    names = broadcast_if_small(countries.select(F.col("nicename").alias("Country")).distinct())
+    names = countries.select(F.col("nicename").alias("Country")).distinct()
     unmatched = clean.join(names, "Country", "left_anti")
     sale = (F.col("Quantity") > 0) & (F.col("UnitPrice") > 0)
     return unmatched.groupBy(F.col("Country").alias("country")).agg(
@@ -199,23 +199,34 @@ def surrogate_key_collisions(star: Star) -> DataFrame:
     return both.where(F.col("members") >= 2).select("dimension", "key", F.col("members").cast("bigint"))
 
 
-def delivery_reconciliation(raw: DataFrame) -> DataFrame:
+def fact_copies(lines: DataFrame, countries: DataFrame) -> DataFrame:
+    """Add ``copies``: how often a line that reaches the fact appears there.
+
+    The fact holds a line once for each lookup row with its country's display
+    name, and once where there is none.
+    """
+    names = countries.where(F.col("nicename").isNotNull()).groupBy(F.col("nicename").alias("Country"))
+    matches = names.agg(F.count(F.lit(1)).alias("copies"))
+    return lines.join(matches, "Country", "left").withColumn("copies", F.coalesce("copies", F.lit(1)))
+
+
+def delivery_reconciliation(raw: DataFrame, countries: DataFrame) -> DataFrame:
     """Follow each delivery file's rows from raw to clean to fact.
 
     A clean line is credited to the earliest delivery (least ingested_at, then
     file name) holding an identical raw row: the dedupe order is extended with
     those two columns, which keeps the same surviving values. Per file:
     raw_lines, clean_lines (survivors credited to it), repeats_dropped,
-    fact_lines (credited survivors that pass the fact's rules) and
+    fact_lines (rows of the fact that credited survivors give) and
     fact_revenue (their Quantity times UnitPrice).
     """
     survivors = first_per_key(raw, DEDUPE_KEY, DEDUPE_ORDER + ["ingested_at", "source_file"])
     reaches_fact = quarantine_reason().isNull()
-    credited = survivors.groupBy("source_file").agg(
+    credited = fact_copies(survivors, countries).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("clean_lines"),
-        F.count_if(reaches_fact).alias("fact_lines"),
+        F.sum(F.when(reaches_fact, F.col("copies"))).alias("fact_lines"),
         F.coalesce(
-            F.sum(F.when(reaches_fact, F.col("Quantity") * F.col("UnitPrice"))), F.lit(0.0)
+            F.sum(F.when(reaches_fact, F.col("Quantity") * F.col("UnitPrice") * F.col("copies"))), F.lit(0.0)
         ).alias("fact_revenue"),
     )
     delivered = raw.groupBy("source_file").agg(
@@ -262,7 +273,7 @@ def country_lookup_conformance(countries: DataFrame) -> DataFrame:
 MONTH_CLOSE_GRACE_DAYS = 7
 
 
-def late_revenue_by_month(raw: DataFrame, clean: DataFrame, grace_days: int = MONTH_CLOSE_GRACE_DAYS) -> DataFrame:
+def late_revenue_by_month(raw: DataFrame, clean: DataFrame, countries: DataFrame, grace_days: int = MONTH_CLOSE_GRACE_DAYS) -> DataFrame:
     """Per invoice month: revenue of lines that reach the fact, and how much of it arrived after the month closed.
 
     A clean line is credited with the first arrival (least ingested_at) of its
@@ -273,18 +284,19 @@ def late_revenue_by_month(raw: DataFrame, clean: DataFrame, grace_days: int = MO
     """
     first_arrival = raw.groupBy(*DEDUPE_KEY).agg(F.min("ingested_at").alias("first_arrival"))
     fa = first_arrival.select(*[F.col(k).alias(f"__fa_{k}") for k in DEDUPE_KEY], "first_arrival")
-    sold = clean.where(quarantine_reason().isNull())
+    sold = fact_copies(clean.where(quarantine_reason().isNull()), countries)
     cond = [sold[k].eqNullSafe(fa[f"__fa_{k}"]) for k in DEDUPE_KEY]
     ts = parse_invoice_datetime("InvoiceDate")
     lines = sold.join(fa, cond, "inner").select(
         F.year(ts).cast("bigint").alias("year"),
         F.month(ts).cast("bigint").alias("month"),
-        (F.col("Quantity") * F.col("UnitPrice")).alias("revenue"),
+        "copies",
+        (F.col("Quantity") * F.col("UnitPrice") * F.col("copies")).alias("revenue"),
         (utc_date("first_arrival") > F.date_add(F.last_day(F.to_date(ts)), grace_days)).alias("late"),
     ).where(F.col("year").isNotNull())
     return lines.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if("late").alias("late_lines"),
+        F.sum("copies").alias("lines"),
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("copies"))), F.lit(0)).alias("late_lines"),
         F.sum("revenue").alias("revenue"),
         F.coalesce(F.sum(F.when(F.col("late"), F.col("revenue"))), F.lit(0.0)).alias("late_revenue"),
     ).withColumn("late_share", F.col("late_revenue") / F.col("revenue"))
@@ -316,7 +328,7 @@ def query_unmatched_countries(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def query_quarantine_invalid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     star = warehouse_star(spark, tables_dir)
-    return write_quarantine(star, run_folder(spark, "quarantine"))
+    return write_quarantine(star)
 
 
 def query_date_format_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,7 +344,7 @@ def query_surrogate_key_collisions(spark: SparkSession, tables_dir: str) -> Data
 
 
 def query_delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return delivery_reconciliation(read_table(spark, tables_dir, RAW_TABLE))
+    return delivery_reconciliation(read_table(spark, tables_dir, RAW_TABLE), warehouse_star(spark, tables_dir).countries)
 
 
 def query_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,7 +353,8 @@ def query_revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
 
 def query_late_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = read_table(spark, tables_dir, RAW_TABLE)
-    return late_revenue_by_month(raw, warehouse_star(spark, tables_dir).clean)
+    star = warehouse_star(spark, tables_dir)
+    return late_revenue_by_month(raw, star.clean, star.countries)
 
 
 def query_country_lookup_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:

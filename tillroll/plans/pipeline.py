@@ -25,7 +25,7 @@ from tillroll.operators.quality import (
 )
 from tillroll.plans.models import RAW_TABLE, Star, read_inputs
 from tillroll.plans.reports import report_customer_invoices, report_product_invoices, report_year_invoices
-from tillroll.plans.warehouse import materialize_star, read_star, warehouse_star
+from tillroll.plans.warehouse import materialize_star, warehouse_star
 from tillroll.session import run_folder
 from tillroll.sources.tables import write_tables
 
@@ -140,8 +140,3 @@ def query_check_suite_transform(spark: SparkSession, tables_dir: str) -> DataFra
 
 def query_check_suite_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results_frame(spark, report_checks(build_reports(warehouse_star(spark, tables_dir))))
-
-
-def rebuild_from(spark: SparkSession, folder: str) -> Star:
-    """Readers of a warehouse folder written by :func:`build_warehouse`."""
-    return read_star(spark, folder)

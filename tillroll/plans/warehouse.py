@@ -5,14 +5,15 @@ deduplicated once. Dimensions are written before the fact so that the fact's
 joins are planned against real file sizes: small dimensions are broadcast and
 the fact is never shuffled for them, large ones fall back to sort-merge joins.
 
-Within one Spark application the star of a given input folder is built once
-and reused by every query that reads it, unless the input files change.
+Within one Spark application each layer of a given input folder is built once,
+when a query first needs it, and reused by all others unless the input files
+change.
 """
 
 from __future__ import annotations
 
-import os
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,22 +27,12 @@ from tillroll.plans.models import (
     dim_datetime,
     dim_product,
     fct_invoices,
-    read_inputs,
 )
-from tillroll.session import run_folder, table_path
+from tillroll.session import read_table, run_folder, table_path
 from tillroll.sources.tables import file_signature, write_table, write_tables
 
-STAR_TABLES = [
-    "clean_retail",
-    "clean_country",
-    "dim_customer",
-    "dim_product",
-    "dim_datetime",
-    "fct_invoices",
-]
-
 _lock = threading.Lock()
-_built: dict[tuple, Star] = {}
+_built: dict[tuple, SharedStar] = {}
 
 
 def materialize_star(
@@ -63,36 +54,59 @@ def materialize_star(
     return Star(clean, lookup, customers, products, dates, fact, folder)
 
 
-def read_star(spark: SparkSession, folder: str) -> Star:
-    """Readers of a star schema written by :func:`materialize_star`."""
-    r = {t: spark.read.parquet(f"{folder}/{t}") for t in STAR_TABLES}
-    return Star(
-        r["clean_retail"],
-        r["clean_country"],
-        r["dim_customer"],
-        r["dim_product"],
-        r["dim_datetime"],
-        r["fct_invoices"],
-        folder,
-    )
+class SharedStar:
+    """The star schema of a folder of tables, each layer written when it is first asked for.
 
+    Has the attributes of :class:`Star`. A query that needs the product
+    dimension alone never reads the country lookup, and one that needs the
+    lookup alone never reads the invoice lines.
+    """
 
-def warehouse_star(spark: SparkSession, tables_dir: str) -> Star:
-    """The materialised star schema of the raw tables in ``tables_dir``, built once per application."""
-    key = (
-        spark.sparkContext.applicationId,
-        os.path.abspath(tables_dir),
-        file_signature(table_path(tables_dir, RAW_TABLE)),
-        file_signature(table_path(tables_dir, COUNTRY_TABLE)),
-    )
+    def __init__(self, spark: SparkSession, tables_dir: str, folder: str):
+        self.spark, self.tables_dir, self.folder = spark, tables_dir, folder
+        self._lock, self._layers = threading.RLock(), {}
+
+    def _layer(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        with self._lock:
+            if name not in self._layers:
+                self._layers[name] = write_table(build(), f"{self.folder}/{name}")
+            return self._layers[name]
+
+    @property
+    def clean(self) -> DataFrame:
+        return self._layer("clean_retail", lambda: clean_retail(read_table(self.spark, self.tables_dir, RAW_TABLE)))
+
+    @property
+    def countries(self) -> DataFrame:
+        return self._layer("clean_country", lambda: clean_country(read_table(self.spark, self.tables_dir, COUNTRY_TABLE)))
+
+    @property
+    def dim_customer(self) -> DataFrame:
+        return self._layer("dim_customer", lambda: dim_customer(self.clean, self.countries))
+
+    @property
+    def dim_product(self) -> DataFrame:
+        return self._layer("dim_product", lambda: dim_product(self.clean))
+
+    @property
+    def dim_datetime(self) -> DataFrame:
+        return self._layer("dim_datetime", lambda: dim_datetime(self.clean))
+
+    @property
+    def fact(self) -> DataFrame:
+        return self._layer(
+            "fct_invoices", lambda: fct_invoices(self.clean, self.dim_datetime, self.dim_product, self.dim_customer)
+        )
+
+
+def warehouse_star(spark: SparkSession, tables_dir: str) -> SharedStar:
+    """The star schema of the raw tables in ``tables_dir``, shared by all queries of an application."""
+    inputs = [file_signature(spark, table_path(tables_dir, t)) for t in (RAW_TABLE, COUNTRY_TABLE)]
+    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), *inputs)
     with _lock:
-        star = _built.get(key)
-        if star is not None:
-            return star
-        raw, countries = read_inputs(spark, tables_dir)
-        star = materialize_star(raw, countries, run_folder(spark, "star"))
-        _built[key] = star
-        return star
+        if key not in _built:
+            _built[key] = SharedStar(spark, tables_dir, run_folder(spark, "star"))
+        return _built[key]
 
 
 def query_dim_customer(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ executors without recomputing upstream layers).
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return a reader of the written files."""
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def run_concurrently(tasks: Mapping[str, Callable[[], object]], max_workers: int = 4) -> dict[str, object]:
@@ -40,42 +39,64 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
     return run_concurrently({name: (lambda n=name, df=df: write_table(df, f"{folder}/{n}")) for name, df in tables.items()})
 
 
+def _path(spark: SparkSession, path: str):
+    """A path and its file system, whichever store it is in."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table has been written at ``path`` (its folder holds a commit marker)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
+    """Whether a table has been written at ``path`` in full: its folder holds Spark's commit marker."""
+    p, fs = _path(spark, f"{path}/_SUCCESS")
     return bool(fs.exists(p))
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Leave a commit marker in a folder that holds nothing else, for :func:`table_exists` to find."""
+    p, fs = _path(spark, f"{path}/_SUCCESS")
+    fs.create(p, True).close()
+
+
+def move_file(spark: SparkSession, file: str, source: str, target: str) -> None:
+    """Move a file, given by its URI, to the place under ``target`` that it has under ``source``, unless it has left."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root, _ = _path(spark, source)
+    inside = fs.makeQualified(root).toUri().relativize(p.toUri()).getPath()
+    new, _ = _path(spark, f"{target}/{inside}")
+    if fs.exists(p):
+        fs.mkdirs(new.getParent())
+        if not fs.rename(p, new):
+            raise OSError(f"could not move {file} to {new}")
+
+
 def create_if_absent(df: DataFrame, path: str) -> bool:
     """Write ``df`` as a new table at ``path`` unless a table is already there.
 
     Returns True when the table was created and False when it existed, in which
-    case nothing is written, appended or merged.
+    case nothing is written, appended or merged. What an interrupted write left
+    behind is no table, and is replaced.
     """
     if table_exists(df.sparkSession, path):
         return False
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return True
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append the rows of ``df`` to the table at ``path``, creating it if needed."""
-    df.write.mode("append").parquet(path)
-
-
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` under ``name`` for SQL without writing it."""
     df.createOrReplaceTempView(name)
     return df
 
 
-def file_signature(path: str) -> tuple:
-    """Size and modification time of a local table path, for change detection."""
-    try:
-        st = os.stat(path)
-        return (st.st_size, st.st_mtime_ns)
-    except OSError:
-        return (None, None)
+def file_signature(spark: SparkSession, path: str) -> tuple:
+    """Name, size and modification time of every file of a table, in any store, for change detection."""
+    p, fs = _path(spark, path)
+    if not fs.exists(p):
+        return ()
+    found, files = fs.listFiles(p, True), []
+    while found.hasNext():
+        f = found.next()
+        files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(files))
