@@ -4,6 +4,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import tables_dir
 from tillroll.plans.models import RAW_COLUMNS, query_clean_retail
@@ -64,11 +65,11 @@ def test_first_file_wins(spark, tmp_path):
     got = Counter((r.raw_table, r.source_file, r.InvoiceNo) for r in out.collect())
     assert got == Counter({("raw_sales_table", "landing/sales.2024-01.csv", "2"): 2,
                            ("raw_eu_sales_table", "landing/eu_sales.2024-02.csv", "3"): 1})
-    actions = {r.object_name: r.action for r in reports}
+    actions = {r.source_file: r.action for r in reports.collect()}
     assert actions["landing/sales.2024-02.csv"] == "skipped"
     # a second run skips everything and changes nothing
     out2, reports2 = L.create_if_absent_load(raw, str(tmp_path / "wh"))
-    assert {r.action for r in reports2} == {"skipped"} and out2.count() == 3
+    assert {r.action for r in reports2.collect()} == {"skipped"} and out2.count() == 3
 
 
 def test_load_raw_per_file(spark, tmp_path):
@@ -79,6 +80,30 @@ def test_load_raw_per_file(spark, tmp_path):
     created = [r for r in out if r.action == "created"]
     assert created and all(r.check_outcome == "pass" for r in created)
     assert len({r.raw_table for r in created}) == len(created)
+    assert {r.action for r in out if r.check_outcome == "fail"} <= {"failed_check"}
+    # made-up file without the required columns
+    poor = spark.createDataFrame([("landing/poor.csv", 1, bytearray(b"InvoiceNo,Quantity")), ("landing/poor.csv", 2, bytearray(b"1,2"))],
+                                 "object_name string, line_no bigint, line binary")
+    entry = listing.limit(1).withColumn("object_name", F.lit("landing/poor.csv")).withColumn("size_bytes", F.lit(9).cast("bigint"))
+    r = L.load_raw_per_file(entry, poor, str(tmp_path / "raw2"), str(tmp_path / "archive2")).first()
+    assert (r.action, r.rows, r.archived_to) == ("failed_check", 0, None)
+
+
+def test_staged_files_lie_at_their_targets(spark, tmp_path):
+    # made-up files: one CSV with a Latin-1 byte, JSON bodies with and without a final line break
+    names = ["in/a b.csv", "in/x.json", "in/y.json", "in/no.txt"]
+    plan = L.staging_plan(spark.createDataFrame([(n,) for n in names], "object_name string"))
+    lines = [("in/a b.csv", i + 1, bytearray(b"row %d \xa3" % i)) for i in range(500)]
+    bodies = [("in/x.json", '[{"a": "\u00e9"}]'), ("in/y.json", '{"a":\n 1}\n')]
+    L.stage_files(
+        plan,
+        spark.createDataFrame(lines, "object_name string, line_no bigint, line binary").repartition(5),
+        spark.createDataFrame(bodies, "object_name string, body string"),
+        str(tmp_path),
+    )
+    text = {r.object_name: b"".join(p.read_bytes() for p in sorted((tmp_path / r.target).glob("part*"))).decode()
+            for r in plan.where("accepted").collect()}
+    assert text == dict(bodies) | {"in/a b.csv": "".join(f"row {i} \ufffd\n" for i in range(500))}
 
 
 def test_seed_rejects_missing_required_values(spark, tmp_path):
@@ -98,4 +123,4 @@ def test_seed_rejects_missing_required_values(spark, tmp_path):
 def test_create_if_absent_load_of_nothing(spark, tmp_path):
     raw = spark.createDataFrame([], RAW_SCHEMA)
     out, reports = L.create_if_absent_load(raw, str(tmp_path / "wh"))
-    assert out.count() == 0 and reports == [] and out.columns[:2] == ["raw_table", "source_file"]
+    assert out.count() == 0 == reports.count() and out.columns[:2] == ["raw_table", "source_file"]

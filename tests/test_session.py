@@ -18,3 +18,10 @@ def test_local_fallback_is_created_once(spark, monkeypatch):
     monkeypatch.setattr(session, "_fallback_roots", {})
     first = session.checkpoint_root(spark)
     assert os.path.isdir(first) and session.checkpoint_root(spark) == first
+
+
+def test_view_is_read_without_writing(spark):
+    from tillroll.sources.tables import materialize_view
+
+    materialize_view(spark.range(3), "three_rows")
+    assert spark.sql("SELECT sum(id) FROM three_rows").first()[0] == 3

@@ -71,6 +71,24 @@ def move_file(spark: SparkSession, file: str, source: str, target: str) -> None:
             raise OSError(f"could not move {file} to {new}")
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder, leaving out those that start with ``_`` or ``.``."""
+    p, fs = _path(spark, path)
+    found = [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
+    return sorted(name for name in found if name[0] not in "_.")
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder that this run wrote to ``target``; a target that exists is an error."""
+    p, fs = _path(spark, source)
+    new, _ = _path(spark, target)
+    if fs.exists(new):
+        raise FileExistsError(target)
+    fs.mkdirs(new.getParent())
+    if not fs.rename(p, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def create_if_absent(df: DataFrame, path: str) -> bool:
     """Write ``df`` as a new table at ``path`` unless a table is already there.
 
