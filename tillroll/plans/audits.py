@@ -73,18 +73,26 @@ def failed_rows_negative_total(clean: DataFrame) -> DataFrame:
     return clean.where(total < 0).select(*RAW_COLUMNS, total.alias("total"))
 
 
+def _digest(columns: list[str]) -> F.Column:
+    """A 128-bit digest of some columns: equal exactly when they hold equal values, NULLs included."""
+    texts = [F.col(c).cast("string") if c != "UnitPrice" else (F.col(c) + 0.0).cast("string") for c in columns]
+    return F.unhex(F.md5(F.concat(*(F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts)).cast("binary")))
+
+
 def dedupe_audit(raw: DataFrame) -> DataFrame:
     """Per delivery file (and a NULL-file row for the whole table): rows, distinct rows, distinct keys.
 
-    One scan and one shuffle: a grouping-sets aggregation groups every line by
-    (file, row), (row), (file, key) and (key) at once, with map-side combining;
+    One scan and one narrow shuffle: each line is reduced to digests of its row
+    and of its dedupe key, and a grouping-sets aggregation groups these by (file,
+    row), (row), (file, key) and (key) at once, with map-side combining;
     ``grouping()`` tells a rolled-up column from a genuine NULL.
     """
-    sets = [["source_file", *RAW_COLUMNS], RAW_COLUMNS, ["source_file", *DEDUPE_KEY], DEDUPE_KEY]
-    groups = raw.groupingSets(sets, "source_file", *RAW_COLUMNS).agg(
+    digests = raw.select("source_file", _digest(RAW_COLUMNS).alias("row"), _digest(DEDUPE_KEY).alias("key"))
+    sets = [["source_file", "row"], ["row"], ["source_file", "key"], ["key"]]
+    groups = digests.groupingSets(sets, "source_file", "row", "key").agg(
         F.count(F.lit(1)).alias("n"),
         F.grouping("source_file").alias("whole_table"),
-        F.grouping("Description").alias("key_level"),
+        F.grouping("row").alias("key_level"),
     )
     row_level = F.col("key_level") == 0
     summary = groups.groupBy(
@@ -502,6 +510,7 @@ lines AS (
   JOIN fa a ON r.InvoiceNo IS NOT DISTINCT FROM a.InvoiceNo AND r.StockCode IS NOT DISTINCT FROM a.StockCode
            AND r.InvoiceDate IS NOT DISTINCT FROM a.InvoiceDate AND r.CustomerID IS NOT DISTINCT FROM a.CustomerID
   JOIN date_fields f ON r.InvoiceDate = f.d
+  LEFT JOIN clean_country c ON r.Country = c.nicename
   WHERE r.Quantity > 0 AND r.StockCode IS NOT NULL AND r.UnitPrice > 0 AND r.CustomerID IS NOT NULL
     AND f.ts IS NOT NULL)
 SELECT CAST(year AS BIGINT) AS year, CAST(month AS BIGINT) AS month, count(*) AS lines,
