@@ -20,12 +20,15 @@ def squared_hinge_machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, s
     """Linear support vector machine with squared hinge loss; y holds 1 and -1, classes weigh the same.
 
     Features are relative frequencies: they are centred, and rare ones scaled
-    up. Returns weights and bias for the features as given.
+    up, in place, so ``x`` is used up. Returns weights and bias for the features
+    as given.
     """
     mean = x.mean(axis=0)
     scale = 1 / np.sqrt(mean + 1e-5)
-    z = (x - mean) * scale
-    size = np.sqrt((z**2).sum(axis=1).mean()) + 1e-12
+    z = x
+    z -= mean
+    z *= scale
+    size = np.sqrt(np.einsum("ij,ij->i", z, z).mean()) + 1e-12
     z /= size
     share = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y <= 0).sum(), 1)).astype(np.float32)
     y = y.astype(np.float32)
