@@ -125,13 +125,14 @@ def test_toxicity_of_held_out_texts(spark):
         return i, " ".join(words) + "!", int(poor), int(rude or (poor and i % 2))
 
     schema = "doc_id long, text string, poor int, toxic int"
-    chain = train_toxicity_chain(spark.createDataFrame([row(i) for i in range(500)] + [(1, None, 1, 1), (2, "x", None, 1)], schema), ["poor", "toxic"])
+    rows = spark.createDataFrame([row(i) for i in range(500)] + [(501, None, 1, 1), (502, "x", None, 1), (None, "y", 1, 1)], schema)
+    chain = train_toxicity_chain(rows.select("doc_id", "text"), rows.drop("text"), ["poor", "toxic"])
     fresh = [row(i) for i in range(200)]
     found = {r.doc_id: r for r in score_toxicity(spark.createDataFrame([*fresh, (None, None, 0, 0)], schema), chain).collect()}
     assert len(found) == 201 and not found[None].is_toxic
     assert all(found[i].is_toxic for i, text, *_ in fresh if any(w in text for w in toxic))
     assert not any(found[i].is_toxic for i, text, poor, _ in fresh if not poor and not any(w in text for w in toxic))
-    unfitted = train_toxicity_chain(spark.createDataFrame([], schema), ["poor", "toxic"])
+    unfitted = train_toxicity_chain(rows, rows.limit(0), ["poor", "toxic"])
     assert not any(r.is_toxic for r in score_toxicity(spark.createDataFrame(fresh, schema), unfitted).collect())
 
 

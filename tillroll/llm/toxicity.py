@@ -136,16 +136,24 @@ def best_threshold(guess: np.ndarray, y: np.ndarray) -> float:
 
 
 def train_toxicity_chain(
-    labelled: DataFrame, categories: list[str], text_column: str = "text", rows_per_class: int = 4000
+    docs: DataFrame,
+    labels: DataFrame,
+    categories: list[str],
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    rows_per_class: int = 4000,
 ) -> ToxicityChain:
     """Fit on about ``rows_per_class`` whole texts with and as many without the last category.
 
-    ``categories`` names 0/1 columns, in the order of the chain. Rows without
-    a text or with a NULL label are left out. Only the sample's word buckets
-    reach the driver. Without any labelled row every probability is one half
-    and nothing counts as toxic.
+    ``categories`` names 0/1 columns of ``labels``, in the order of the chain.
+    The sample is drawn from the labels and, being that small, sent to where the
+    texts are. Rows without an id or text or with a NULL label are left out.
+    Only the sample's word buckets reach the driver. Without any labelled text
+    every probability is one half and nothing counts as toxic.
     """
-    sample = sample_per_class(labelled.dropna(subset=[text_column, *categories]), categories[-1], rows_per_class)
+    chosen = labels.select(id_column, *categories).dropna()
+    chosen = sample_per_class(chosen, categories[-1], rows_per_class).distinct()
+    sample = docs.select(id_column, text_column).dropna().join(F.broadcast(chosen), id_column)
     labels = F.array(*(F.col(c).cast("int") for c in categories))
     sample = sample.select(F.col(text_column).alias("text"), labels.alias("labels"))
 
@@ -189,7 +197,6 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, id_column: str = "doc_
 
 def query_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, by a chain that first predicts its quality, learned from the labelled documents."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality", "toxic")
-    chain = train_toxicity_chain(labels.join(docs, "doc_id"), ["quality", "toxic"])
+    docs = read_table(spark, tables_dir, "documents")
+    chain = train_toxicity_chain(docs, read_table(spark, tables_dir, "labels"), ["quality", "toxic"])
     return score_toxicity(docs, chain)
