@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from brute import changed, groups, sentence, shingles
 
+from tillroll.llm import near_vectors
 from tillroll.llm.line_duplicates import remove_similar_lines
 from tillroll.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from tillroll.llm.near_vectors import near_vector_groups
@@ -102,3 +104,20 @@ def test_vectors_match_all_pairs(spark):
     assert [found[i].component_id for i in range(len(x))] == roots.tolist()
     assert [found[len(x) + i].n_links for i in range(7)] == [0, 0, 0, 0, 0, 1, 1]
     assert found[len(x) + 6].component_id == len(x) + 5 and not found[len(x) + 6].kept
+
+
+def test_pairs_in_a_dense_direction_are_found(spark, monkeypatch):
+    # Windows this small make the table as large, in windows, as one of a few hundred thousand vectors.
+    monkeypatch.setattr(near_vectors, "WINDOW", 8)
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((4_000, 64)) + 1.5
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.standard_normal((1_000, 64))
+    aside -= (aside * x[:1_000]).sum(axis=1, keepdims=True) * x[:1_000]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    x = np.concatenate([x, 0.951 * x[:1_000] + (1 - 0.951**2) ** 0.5 * aside])
+    links = np.concatenate([(x[i : i + 1000] @ x.T >= 0.95).sum(axis=1) - 1 for i in range(0, len(x), 1000)])
+    table = pa.table({"vec_id": np.arange(len(x)), "embedding": pa.FixedSizeListArray.from_arrays(x.ravel(), 64).cast(pa.list_(pa.float64()))})
+    found = near_vector_groups(spark.createDataFrame(table)).toArrow().sort_by("vec_id")
+    assert links.sum() >= 2_000
+    assert np.flatnonzero(np.asarray(found["n_links"]) != links).tolist() == []

@@ -4,7 +4,9 @@ In each pass every vector gets the signs of its projections on random
 directions, joined into one code. Sorting by code brings similar vectors close
 together, and each vector is compared with its neighbours within a window of
 fixed length. Different directions give each pass another order, so a pair
-missed in one pass meets in others. The links of all passes together form the
+missed in one pass meets in others. How many passes that takes depends on how
+many vectors there are and how densely they lie, and is worked out from a
+sample; see ``spread_of``. The links of all passes together form the
 groups; inside a group all pairs are compared once more, block by block, so
 that links are counted in full however large the group is.
 """
@@ -23,10 +25,16 @@ from tillroll.llm.components import connected_components
 from tillroll.llm.workspace import Workspace
 from tillroll.session import read_table
 
-PASSES = 16
+LEAST_PASSES = 16
 CODE_BITS = 48
 WINDOW = 512
 
+#: Expected share of pairs exactly at the limit that meet in no pass.
+MISSED = 1e-4
+
+#: Vectors of each length from which their centre and density are estimated.
+SAMPLE = 1000
+
 #: Codes are numbered within cells of equal first bits, so no task numbers a whole pass.
 CELL_BITS = 12
 
@@ -60,7 +68,7 @@ def near_vector_groups(
     )
     distinct = work.save(distinct.withColumn("length", F.size("vector")), "distinct")
 
-    windows = neighbour_windows(distinct)
+    windows = neighbour_windows(distinct, spread_of(distinct, cosine))
     near = _in_groups(windows.join(distinct.select("node", "vector"), "node"), ["length", "pass", "window"], _links(cosine), "a long, b long")
     roots = connected_components(near.distinct(), work, "groups")
 
@@ -93,30 +101,70 @@ def near_vector_groups(
     )
 
 
-def neighbour_windows(distinct: DataFrame) -> DataFrame:
+def spread_of(distinct: DataFrame, cosine: float) -> dict[int, tuple[np.ndarray, int]]:
+    """For each length of vectors, the centre of their directions and the passes needed to miss no more than ``MISSED``."""
+    sizes = distinct.groupBy("length").agg(F.count("*").alias("rows"))
+    share = F.pmod("node", F.lit(1 << 31)) / float(1 << 31)
+    sample = distinct.join(F.broadcast(sizes), "length").where(share * F.col("rows") < SAMPLE)
+    found = sample.select("length", "rows", "node", "vector").toArrow().sort_by([("length", "ascending"), ("node", "ascending")])
+    lengths, rows, vectors = np.asarray(found["length"]), np.asarray(found["rows"]), found["vector"].combine_chunks()
+    out = {}
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        x = _directions(np.asarray(vectors.take(pa.array(own)).flatten()).reshape(len(own), int(length)))
+        out[int(length)] = x.mean(axis=0), passes_needed(x, int(rows[own[0]]), cosine)
+    return out
+
+
+def passes_needed(sample: np.ndarray, rows: int, cosine: float) -> int:
+    """Passes after which a pair at the limit is expected to have met, but for a share of ``MISSED``.
+
+    Two vectors agree in each bit of their codes with a chance given by the
+    angle between them, seen from the centre. So the sample tells how many
+    unlinked vectors share a vector's first bits, and with that the chance that
+    a neighbour at the limit lies within a window of it. Linked vectors don't
+    count: where they fill a window, they join the group all the same.
+    """
+    linked = sample @ sample.T >= cosine
+    x = sample - sample.mean(axis=0)
+    size = np.maximum(np.linalg.norm(x, axis=1), 1e-9)
+    agree = np.where(linked, 0, 1 - np.arccos(np.clip(x @ x.T / np.outer(size, size), -1, 1)) / np.pi)
+    near = 1 - np.arccos(np.clip(1 - (1 - cosine) / size**2, -1, 1)) / np.pi
+    meets, sharing, kept = np.zeros(len(x)), (~linked).astype(float), np.ones(len(x))
+    for _ in range(CODE_BITS + 1):
+        meets = np.maximum(meets, kept * np.minimum(1, WINDOW / np.maximum(rows * sharing.mean(axis=1), 1)))
+        sharing, kept = sharing * agree, kept * near
+    enough = LEAST_PASSES
+    while ((1 - meets) ** enough).mean() > MISSED:
+        enough += 1 + enough // 16
+    return enough
+
+
+def _directions(x: np.ndarray) -> np.ndarray:
+    """Rows scaled to length one, whatever their size."""
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def neighbour_windows(distinct: DataFrame, spread: dict[int, tuple[np.ndarray, int]]) -> DataFrame:
     """(length, pass, window, node): every node in two overlapping windows of each pass's order."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        directions: dict[int, np.ndarray] = {}
+        drawn: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
             lengths = np.asarray(batch["length"])
-            for length in np.unique(lengths):
-                if length not in directions:
-                    directions[length] = np.random.default_rng(7).standard_normal((int(length), PASSES * CODE_BITS))
-                rows = np.flatnonzero(lengths == length)
-                part = batch.take(pa.array(rows))
-                x = np.asarray(part["vector"].flatten()).reshape(len(rows), int(length))
-                signs = (x @ directions[length] > 0).reshape(len(rows), PASSES, CODE_BITS)
-                codes = signs @ (1 << np.arange(CODE_BITS - 1, -1, -1, dtype=np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(np.asarray(part["node"]), PASSES)),
-                        pa.array(np.full(codes.size, length, np.int32)),
-                        pa.array(np.tile(np.arange(PASSES, dtype=np.int32), len(rows))),
-                        pa.array(codes.ravel()),
-                    ],
-                    ["node", "length", "pass", "code"],
-                )
+            for length in np.unique(lengths).tolist():
+                centre, passes = spread[length]
+                own = np.flatnonzero(lengths == length)
+                part = batch.take(pa.array(own))
+                nodes = np.asarray(part["node"])
+                x = _directions(np.asarray(part["vector"].flatten()).reshape(len(own), length)) - centre
+                for number in range(passes):
+                    if (length, number) not in drawn:
+                        drawn[length, number] = np.random.default_rng([7, number]).standard_normal((length, CODE_BITS))
+                    codes = (x @ drawn[length, number] > 0) @ (1 << np.arange(CODE_BITS - 1, -1, -1, dtype=np.int64))
+                    same = [pa.array(np.full(len(own), value, np.int32)) for value in (length, number)]
+                    yield pa.RecordBatch.from_arrays([pa.array(nodes), *same, pa.array(codes)], ["node", "length", "pass", "code"])
 
     codes = map_batches(distinct.select("node", "length", "vector"), encode, "node long, length int, pass int, code long")
     codes = codes.withColumn("cell", F.shiftright("code", CODE_BITS - CELL_BITS))
@@ -150,9 +198,7 @@ def _in_groups(rows: DataFrame, keys: list[str], function: Callable[[list[dict]]
 
 
 def _cosines(group: list[dict]) -> np.ndarray:
-    x = np.stack([row["vector"] for row in group])
-    x = x / np.abs(x).max(axis=1, keepdims=True)
-    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x = _directions(np.stack([row["vector"] for row in group]))
     return x @ x.T
 
 
