@@ -84,6 +84,13 @@ def test_similar_lines_leave_one_of_each_group(spark):
     assert remove_similar_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_at_the_limit_are_found(spark):
+    rng = random.Random(6)
+    lines = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=57)) for _ in range(1500)]
+    docs = spark.createDataFrame([(i, f"{line[:47]}\n{line}") for i, line in enumerate(lines)], "doc_id long, text string")
+    assert [r.doc_id for r in remove_similar_lines(docs).where("n_removed != 1").collect()] == []
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((60, 16))
