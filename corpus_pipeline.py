@@ -23,9 +23,16 @@ LANGUAGE_WEIGHTS = {"en": 2, "de": 1, "fr": 1, "es": 1}
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose text has no language: NULL, empty or without a letter."""
-    found = identify_languages(docs, train_language_model(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    """Drop documents whose text has no language (NULL, empty or without a letter), and name the language where it is missing.
+
+    A language that is given stays. If none is given anywhere, there is nothing
+    to learn from, and the documents stay without one.
+    """
+    model = train_language_model(docs)
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def keep_first_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
