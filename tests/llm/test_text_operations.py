@@ -136,6 +136,19 @@ def test_toxicity_of_held_out_texts(spark):
     assert not any(r.is_toxic for r in score_toxicity(spark.createDataFrame(fresh, schema), unfitted).collect())
 
 
+def test_toxicity_threshold_fits_the_whole_table(spark):
+    # Stand-ins for toxic words, made up for the test: one is always toxic, the other in a quarter of its texts.
+    rng = random.Random(14)
+    words = ["grumbok"] * 200 + ["snarfel"] * 400 + [""] * 2400
+    rows = [(i, f"{sentence(rng, 20)} {word}", int(i < 300)) for i, word in enumerate(words)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    chain = train_toxicity_chain(docs.drop("toxic"), docs.drop("text"), ["toxic"], rows_per_class=300)
+    found = {r.doc_id: r for r in score_toxicity(docs, chain).collect()}
+    assert all(found[i].is_toxic for i in range(200))
+    assert sum(found[i].is_toxic for i in range(200, 3000)) < 40
+    assert abs(sum(r.p_toxic for r in found.values()) / len(rows) - 0.1) < 0.03
+
+
 @pytest.mark.parametrize("operation", ["tokens", "personal"])
 def test_empty_tables(spark, operation):
     docs = spark.createDataFrame([], DOCS)

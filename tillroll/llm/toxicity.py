@@ -79,8 +79,13 @@ def word_buckets(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         yield first, len(offsets) - 1, (cells >> np.uint64(BUCKET_BITS)).astype(np.int64), buckets
 
 
-def fit_words(rows: np.ndarray, buckets: np.ndarray, earlier: np.ndarray, y: np.ndarray, words: int = 1024) -> WordModel:
-    """Logistic regression on the ``words`` word buckets that tell most about y, and on earlier probabilities."""
+def fit_words(
+    rows: np.ndarray, buckets: np.ndarray, earlier: np.ndarray, y: np.ndarray, weights: np.ndarray, words: int = 1024
+) -> WordModel:
+    """Logistic regression on the ``words`` word buckets that tell most about y, and on earlier probabilities.
+
+    ``weights`` says how many texts each one stands for.
+    """
     size, n, positive = 1 << BUCKET_BITS, len(y), y.sum()
     with_word = np.bincount(buckets, minlength=size)
     with_both = np.bincount(buckets, y[rows], minlength=size)
@@ -95,20 +100,21 @@ def fit_words(rows: np.ndarray, buckets: np.ndarray, earlier: np.ndarray, y: np.
     x[rows[known], at[known]] = 1
     x[:, len(chosen) : -1] = earlier
     x[:, -1] = 1
+    share = (weights / weights.sum()).astype(np.float32)
     probe = np.ones(x.shape[1], np.float32)
     for _ in range(12):
-        probe = x.T @ (x @ (probe / np.linalg.norm(probe))) / n
+        probe = x.T @ (share * (x @ (probe / np.linalg.norm(probe))))
     slope = float(np.linalg.norm(probe)) * 0.3 + 1e-3
     shrink = np.full(x.shape[1], 1e-3, np.float32)
     shrink[-1] = 0
 
     def gradient(w: np.ndarray) -> np.ndarray:
-        return x.T @ ((1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - y).astype(np.float32) / n) + shrink * w
+        return x.T @ ((1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - y).astype(np.float32) * share) + shrink * w
 
     return WordModel(chosen, accelerated_descent(gradient, np.zeros(x.shape[1], np.float32), 1 / slope, 150))
 
 
-def fit_chain(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, categories: list[str]) -> ToxicityChain:
+def fit_chain(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, weights: np.ndarray, categories: list[str]) -> ToxicityChain:
     """Fit every category in order, feeding each the out-of-fold probabilities of those before it."""
     n = len(labels)
     fold = np.random.default_rng(5).permutation(n) % FOLDS
@@ -119,19 +125,19 @@ def fit_chain(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray, categor
             train, test = fold != f, fold == f
             new = np.cumsum(train) - 1
             own = train[rows]
-            model = fit_words(new[rows[own]], buckets[own], unseen[train], y[train])
+            model = fit_words(new[rows[own]], buckets[own], unseen[train], y[train], weights[train])
             guess[test] = model.predict(rows, buckets, unseen)[test]
-        models.append(fit_words(rows, buckets, unseen, y))
-        thresholds.append(best_threshold(guess, y))
+        models.append(fit_words(rows, buckets, unseen, y, weights))
+        thresholds.append(best_threshold(guess, y, weights))
         unseen = np.column_stack([unseen, guess])
     return ToxicityChain(categories, models, thresholds)
 
 
-def best_threshold(guess: np.ndarray, y: np.ndarray) -> float:
+def best_threshold(guess: np.ndarray, y: np.ndarray, weights: np.ndarray) -> float:
     """The probability from which counting rows as positive balances precision and recall best."""
     order = np.argsort(-guess, kind="stable")
-    right = np.cumsum(y[order])
-    score = 2 * right / (np.arange(1, len(y) + 1) + max(y.sum(), 1))
+    right = np.cumsum((y * weights)[order])
+    score = 2 * right / (np.cumsum(weights[order]) + max((y * weights).sum(), 1))
     return float(guess[order][score.argmax()]) if len(y) else 0.5
 
 
@@ -147,30 +153,33 @@ def train_toxicity_chain(
 
     ``categories`` names 0/1 columns of ``labels``, in the order of the chain.
     The sample is drawn from the labels and, being that small, sent to where the
-    texts are. Rows without an id or text or with a NULL label are left out.
+    texts are. Each row weighs as much as the labelled rows it stands for, so
+    probabilities and thresholds hold for the table's own share of the category,
+    however large it is. Rows without an id or text or with a NULL label are left out.
     Only the sample's word buckets reach the driver. Without any labelled text
     every probability is one half and nothing counts as toxic.
     """
     chosen = labels.select(id_column, *categories).dropna()
-    chosen = sample_per_class(chosen, categories[-1], rows_per_class).distinct()
+    chosen = sample_per_class(chosen, categories[-1], rows_per_class, "_weight").distinct()
     sample = docs.select(id_column, text_column).dropna().join(F.broadcast(chosen), id_column)
     labels = F.array(*(F.col(c).cast("int") for c in categories))
-    sample = sample.select(F.col(text_column).alias("text"), labels.alias("labels"))
+    sample = sample.select(F.col(text_column).alias("text"), labels.alias("labels"), F.col("_weight").alias("weight"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, n, rows, buckets in word_buckets(batch["text"]):
                 parts = np.split(buckets.astype(np.int32), np.searchsorted(rows, np.arange(1, n)))
                 words = pa.array([p.tobytes() for p in parts], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch["labels"].slice(first, n), words], ["labels", "words"])
+                yield pa.RecordBatch.from_arrays([batch["labels"].slice(first, n), batch["weight"].slice(first, n), words], ["labels", "weight", "words"])
 
-    found = map_batches(sample, describe, "labels array<int>, words binary").collect()
+    found = map_batches(sample, describe, "labels array<int>, weight double, words binary").collect()
     if not found:
         return ToxicityChain(categories, [WordModel(np.zeros(0, np.int64), np.zeros(k + 1)) for k in range(len(categories))], [1.0] * len(categories))
     found.sort(key=lambda row: (bytes(row.words), row.labels))
     parts = [np.frombuffer(row.words, np.int32) for row in found]
     rows = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-    return fit_chain(rows, np.concatenate(parts).astype(np.int64), np.array([row.labels for row in found]), categories)
+    labels, weights = np.array([row.labels for row in found]), np.array([row.weight for row in found])
+    return fit_chain(rows, np.concatenate(parts).astype(np.int64), labels, weights, categories)
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
