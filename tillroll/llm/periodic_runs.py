@@ -107,14 +107,12 @@ def periodic_runs(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np
     """
     found = np.zeros((3, 0), dtype=np.int64)
     longest = int(np.diff(firsts).max(initial=0))
-    block, nearest = SMALLEST_BLOCK, 0
-    residues = words % _P
-    while longest >= max(LEAST_WORDS, LEAST_PERIODS * nearest):
-        low, high = _texts_of_blocks(firsts, block, nearest)
-        at, distance = _occurrences(residues, low, high, block, nearest)
-        new = _extended(words, firsts, at, distance, block, found)
-        found = np.concatenate([found, new], axis=1)
-        block, nearest = (block, block) if not nearest else (2 * block, 2 * block)
+    block = SMALLEST_BLOCK
+    while longest >= LEAST_PERIODS * block:
+        # distances from one block length to two, and for the shortest blocks the smaller ones, too
+        for at, distance in _occurrences(words % _P, firsts, block, (0, 1) if block == SMALLEST_BLOCK else (1,)):
+            found = np.concatenate([found, _extended(words, firsts, at, distance, block, found)], axis=1)
+        block *= 2
     order = np.lexsort((found[2], found[1], found[0]))
     start, end, period = found[:, order]
     # one stretch is also found at multiples of its period
@@ -125,72 +123,90 @@ def periodic_runs(words: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np
     return start[order], end[order], period[order]
 
 
-def _texts_of_blocks(firsts: np.ndarray, block: int, nearest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of the blocks that lie in a text with room for another occurrence, and those texts' ends."""
-    room = np.diff(firsts) >= max(LEAST_WORDS, LEAST_PERIODS * nearest)
-    begin, end = firsts[:-1][room], firsts[1:][room]
-    begin = -(-begin // block)
-    count = np.maximum((end - max(nearest, 1) - block) // block - begin + 1, 0)
+def _blocks(firsts: np.ndarray, block: int, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the blocks in texts that could hold a run, with room for another occurrence, and those texts' ends."""
+    room = np.diff(firsts) >= max(LEAST_WORDS, LEAST_PERIODS * least)
+    begin, end = -(-firsts[:-1][room] // block), firsts[1:][room]
+    count = np.maximum((end - least - block) // block - begin + 1, 0)
     text = np.repeat(np.arange(len(count)), count)
     within = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
-    return (begin[text] + within) * block, end[text]
+    return begin[text] + within, end[text]
 
 
-def _occurrences(residues: np.ndarray, at: np.ndarray, ends: np.ndarray, block: int, nearest: int) -> tuple[np.ndarray, np.ndarray]:
-    """(start, distance) of blocks that occur again, at a distance from ``nearest`` to below ``nearest + block``.
+def _occurrences(residues: np.ndarray, firsts: np.ndarray, block: int, windows: tuple[int, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(start, distance) of blocks that occur again in the same text, for each of ``windows``.
 
-    Sums are taken modulo a prime, so about one in two billion is zero by chance.
+    Window w covers the distances from w block lengths to below w + 1. Each block is
+    transformed once, padded with zeros: a window is two neighbouring blocks, and
+    its transform their sum, with every other sign changed for the second. Sums
+    are taken modulo a prime, so about one in two billion is zero by chance.
     """
-    size = 2 * block
-    padded = np.concatenate([residues, np.zeros(size + nearest, np.uint64)])
-    rows = max(1, TRANSFORM_SIZE // size)
-    found = [np.zeros((2, 0), np.int64)]
-    for i in range(0, len(at), rows):
-        starts = at[i : i + rows]
-        windows = padded[starts + nearest + np.arange(size)[:, None]]
-        pattern = np.zeros_like(windows)
-        # reversed, so that the product of the transforms gives a correlation
-        pattern[-np.arange(block) % size] = padded[starts + np.arange(block)[:, None]]
-        squares = _mod(windows * windows)
-        squares = np.concatenate([np.zeros((1, len(starts)), np.uint64), np.cumsum(squares, axis=0)])
-        own = _mod(_mod(pattern * pattern).sum(axis=0))
-        products = correlate(windows, pattern)[:block]
-        differences = _mod(squares[block : 2 * block] - squares[:block]) + own + 2 * (_P - products)
-        distance, column = np.nonzero(_mod(differences) == 0)
-        distance += nearest
-        good = (distance > 0) & (starts[column] + distance + block <= ends[i + column])
-        found.append(np.stack([starts[column], distance])[:, good])
-    return tuple(np.concatenate(found, axis=1))
+    numbers, ends = _blocks(firsts, block, max(1, min(windows) * block))
+    padded = np.concatenate([residues, np.zeros(4 * block - len(residues) % block, np.uint64)])
+    squares = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mod(padded * padded))])
+    rows = max(1, TRANSFORM_SIZE // (2 * block))
+    found: dict[int, list] = {w: [np.zeros((2, 0), np.int64)] for w in windows}
+    for i in range(0, len(numbers), rows):
+        own, end = numbers[i : i + rows], ends[i : i + rows]
+        needed = np.unique(np.concatenate([own + k for k in range(max(windows) + 2)]))
+        transformed = _transform(np.ascontiguousarray(padded.reshape(-1, block)[needed].T))
+        pattern = transformed[_reversal(2 * block)].take(np.searchsorted(needed, own), axis=1)
+        starts = own * block
+        for window in windows:
+            one, two = (transformed.take(np.searchsorted(needed, own + window + k), axis=1) for k in (0, 1))
+            one[:block] += two[:block]
+            one[block:] += _P - two[block:]
+            products = _inverse_half(_mod(_mod(one) * pattern))
+            at = starts + np.arange(window * block, (window + 1) * block)[:, None]
+            sums = squares[at + block] - squares[at] + (squares[starts + block] - squares[starts])
+            # the inverse transform leaves out the division by its size, two blocks
+            distance, column = np.nonzero(_mod(_mod(sums) * np.uint64(block)) == products)
+            distance += window * block
+            good = (distance > 0) & (starts[column] + distance + block <= end[column])
+            found[window].append(np.stack([starts[column], distance])[:, good])
+    for window in windows:
+        yield tuple(np.concatenate(found[window], axis=1))
 
 
 def _mod(x: np.ndarray) -> np.ndarray:
     return x - x // _P * _P
 
 
-def correlate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Cyclic convolution of the columns of a and b modulo the prime. Overwrites both."""
-    size = len(a)
-    roots = _roots(size)
-    for x in (a, b):
-        half = size // 2
-        while half:
-            pairs = x.reshape(-1, 2, half, x.shape[1])
-            one, two = pairs[:, 0], pairs[:, 1]
-            total = one + two
-            pairs[:, 1] = _mod((one + _P - two) * roots[:: size // 2 // half][:half, None])
-            pairs[:, 0] = np.minimum(total, total - _P)
-            half //= 2
-    a = _mod(a * b)
-    half = 1
+def _transform(blocks: np.ndarray) -> np.ndarray:
+    """Number-theoretic transform of each column, padded with zeros to twice its length; in bit-reversed order."""
+    half = len(blocks)
+    roots = _roots(2 * half)
+    x = np.concatenate([blocks, _mod(blocks * roots[:, None])])
+    while half := half // 2:
+        pairs = x.reshape(-1, 2, half, x.shape[1])
+        one, two = pairs[:, 0], pairs[:, 1]
+        total = one + two
+        pairs[:, 1] = _mod((one + _P - two) * roots[:: len(roots) // half][:, None])
+        pairs[:, 0] = np.minimum(total, total - _P)
+    return x
+
+
+def _inverse_half(x: np.ndarray) -> np.ndarray:
+    """The first half of each column's inverse transform, times the column's length. Overwrites x."""
+    roots = _roots(len(x))
     inverse = np.concatenate([roots[:1], _P - roots[:0:-1]])
-    while half < size:
-        pairs = a.reshape(-1, 2, half, a.shape[1])
-        one, two = pairs[:, 0].copy(), _mod(pairs[:, 1] * inverse[:: size // 2 // half][:half, None])
+    half = 1
+    while 2 * half < len(x):
+        pairs = x.reshape(-1, 2, half, x.shape[1])
+        one, two = pairs[:, 0], _mod(pairs[:, 1] * inverse[:: len(roots) // half][:, None])
         total, rest = one + two, one - two
         pairs[:, 0] = np.minimum(total, total - _P)
         pairs[:, 1] = np.minimum(rest, rest + _P)
         half *= 2
-    return _mod(a * np.uint64(pow(size, -1, PRIME)))
+    return _mod(x[:half] + _mod(x[half:] * inverse[:, None]))
+
+
+def _reversal(size: int) -> np.ndarray:
+    """Where each value of a transform goes when its input is reversed, in bit-reversed order."""
+    frequency = np.zeros(1, dtype=np.int64)
+    while len(frequency) < size:
+        frequency = np.concatenate([2 * frequency, 2 * frequency + 1])
+    return np.argsort(frequency)[-frequency % size]
 
 
 _root_tables: dict[int, np.ndarray] = {}
