@@ -24,8 +24,8 @@ MONTH_FIRST_MAX_LENGTH = 14
 # Two-digit years below this pivot belong to the 2000s, the rest to the 1900s.
 TWO_DIGIT_YEAR_PIVOT = 69
 
-_DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
-_MONTH_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})$"
+_DAY_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
+_MONTH_FIRST = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _col(c: Column | str) -> Column:
