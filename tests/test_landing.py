@@ -41,12 +41,18 @@ def test_create_if_absent(spark, tmp_path):
     assert create_if_absent(spark.range(2), path) is True
     assert create_if_absent(spark.range(5), path) is False
     assert spark.read.parquet(path).count() == 2
-    # what an interrupted write leaves behind is no table
-    half = tmp_path / "half"
-    half.mkdir()
-    (half / "part-00000.parquet").write_bytes(b"PAR1")
-    assert create_if_absent(spark.range(3), str(half)) is True
-    assert spark.read.parquet(str(half)).count() == 3
+    # a table that another tool wrote, without a marker file, is left alone
+    other = tmp_path / "other"
+    other.mkdir()
+    (other / "data.parquet").write_bytes(b"PAR1")
+    assert create_if_absent(spark.range(3), str(other)) is False
+    assert [p.name for p in other.iterdir()] == ["data.parquet"]
+    # an interrupted write leaves no table
+    broken = spark.range(3).selectExpr("id", "raise_error('stop')")
+    with pytest.raises(Exception, match="stop"):
+        create_if_absent(broken, str(tmp_path / "half"))
+    assert create_if_absent(spark.range(3), str(tmp_path / "half")) is True
+    assert spark.read.parquet(str(tmp_path / "half")).count() == 3
 
 
 def test_first_file_wins(spark, tmp_path):
@@ -81,6 +87,11 @@ def test_load_raw_per_file(spark, tmp_path):
     assert created and all(r.check_outcome == "pass" for r in created)
     assert len({r.raw_table for r in created}) == len(created)
     assert {r.action for r in out if r.check_outcome == "fail"} <= {"failed_check"}
+    # a second run skips what was loaded, and changes nothing
+    files = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.txt")}
+    again = L.load_raw_per_file(listing, lines, str(tmp_path / "raw"), str(tmp_path / "archive")).collect()
+    assert {r.object_name for r in again if r.action == "skipped"} >= {r.object_name for r in created}
+    assert files and {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.txt")} == files
     # made-up file without the required columns
     poor = spark.createDataFrame([("landing/poor.csv", 1, bytearray(b"InvoiceNo,Quantity")), ("landing/poor.csv", 2, bytearray(b"1,2"))],
                                  "object_name string, line_no bigint, line binary")
@@ -106,6 +117,19 @@ def test_staged_files_lie_at_their_targets(spark, tmp_path):
     assert text == dict(bodies) | {"in/a b.csv": "".join(f"row {i} \ufffd\n" for i in range(500))}
 
 
+def test_files_with_one_base_name_do_not_mix(spark, tmp_path):
+    # made-up files of two senders
+    names = ["eu/x.csv", "us/x.csv", "us/y.csv"]
+    plan = L.staging_plan(spark.createDataFrame([(n,) for n in names], "object_name string"))
+    lines = [(n, i + 1, bytearray(b"%d %s" % (i, n.encode()))) for i in range(20) for n in names]
+    bodies = spark.createDataFrame([], "object_name string, body string")
+    L.stage_files(plan, spark.createDataFrame(lines, "object_name string, line_no bigint, line binary"), bodies, str(tmp_path))
+    assert {r.target for r in plan.collect()} == {"landing/eu/x.csv", "landing/us/x.csv", "landing/y.csv"}
+    for r in plan.collect():
+        text = b"".join(p.read_bytes() for p in sorted((tmp_path / r.target).glob("part*"))).decode()
+        assert text == "".join(f"{i} {r.object_name}\n" for i in range(20))
+
+
 def test_seed_rejects_missing_required_values(spark, tmp_path):
     cols = "id int, iso string, name string, nicename string, iso3 string, numcode int, phonecode int"
     good = spark.createDataFrame([(1, "NA", "NALVORIA", "Nalvoria", None, None, 264)], cols)

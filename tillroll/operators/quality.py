@@ -1,9 +1,9 @@
 """Data-quality checks and the gates between warehouse layers.
 
-A check is a declarative rule on one table. Running a set of checks scans each
-table once: NULL counts, out-of-range counts, minimums and failed-row counts
-are folded into a single ``agg``; duplicate counts need their own grouped pass;
-schema checks read only the schema. Only the per-check results (a few rows)
+A check is a declarative rule on one table. A set of checks is one query that
+scans each table once: NULL counts, out-of-range counts, minimums and failed-row
+counts are folded into a single ``agg``; duplicate counts need their own grouped
+pass; schema checks read only the schema. Only the per-check results (a few rows)
 reach the driver.
 
 Each result row is ``(check_no, suite, table_name, column_name, observed,
@@ -13,16 +13,14 @@ column).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.sources.tables import run_concurrently
-
 RESULT_SCHEMA = T.StructType(
     [
         T.StructField("check_no", T.IntegerType()),
@@ -132,19 +130,18 @@ def _outcome(check: Check, observed: float | None) -> str:
     return "pass" if observed == 0 else "fail"
 
 
-def duplicate_count(df: DataFrame, column: str) -> int:
-    """Distinct non-NULL values of ``column`` held by two or more rows."""
-    return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .count()
-        .where(F.col("count") > 1)
-        .count()
-    )
+def duplicates(df: DataFrame, column: str) -> DataFrame:
+    """One row: how many distinct non-NULL values of ``column`` two or more rows hold."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).count()
+    return counts.agg(F.count_if(F.col("count") > 1).cast("double").alias("observed"))
 
 
 def run_checks(tables: Mapping[str, DataFrame | None], checks: Sequence[Check]) -> list[CheckResult]:
-    """Evaluate ``checks`` against ``tables`` (name to DataFrame), one scan per table."""
+    """Evaluate ``checks`` against ``tables`` (name to DataFrame) in one query, with one scan per table.
+
+    Tables that aren't written yet are computed on the way; what they have in
+    common, such as a dedupe that several models read, is shuffled once.
+    """
     results: dict[int, CheckResult] = {}
 
     def put(ch: Check, observed, outcome):
@@ -153,18 +150,7 @@ def run_checks(tables: Mapping[str, DataFrame | None], checks: Sequence[Check])
     by_table: dict[str, list[Check]] = {}
     for ch in checks:
         by_table.setdefault(ch.table, []).append(ch)
-
-    def scan(df: DataFrame, group: list[Check]) -> None:
-        row = df.agg(*[_metric(ch, i) for i, ch in enumerate(group)]).first()
-        for i, ch in enumerate(group):
-            put(ch, row[f"m{i}"], _outcome(ch, row[f"m{i}"]))
-
-    def count_duplicates(df: DataFrame, ch: Check) -> None:
-        n = float(duplicate_count(df, ch.column))
-        put(ch, n, _outcome(ch, n))
-
-    # scans and duplicate counts run side by side; results land under distinct check numbers
-    tasks: dict[str, Callable[[], None]] = {}
+    parts: list[DataFrame] = []
     for name, group in by_table.items():
         df, scanned = tables.get(name), []
         for ch in group:
@@ -174,12 +160,16 @@ def run_checks(tables: Mapping[str, DataFrame | None], checks: Sequence[Check])
                 n = float(_schema_mismatches(df, ch.columns))
                 put(ch, n, "pass" if n == 0 else "fail")
             elif ch.kind == "duplicates":
-                tasks[f"{name} {ch.check_no}"] = partial(count_duplicates, df, ch)
+                parts.append(duplicates(df, ch.column).select(F.lit(ch.check_no).alias("check_no"), "observed"))
             else:
                 scanned.append(ch)
         if scanned:
-            tasks[name] = partial(scan, df, scanned)
-    run_concurrently(tasks, max_workers=8)
+            row = df.agg(*[_metric(ch, i) for i, ch in enumerate(scanned)])
+            metrics = [F.struct(F.lit(ch.check_no).alias("check_no"), F.col(f"m{i}").alias("observed")) for i, ch in enumerate(scanned)]
+            parts.append(row.select(F.inline(F.array(*metrics))))
+    by_number = {ch.check_no: ch for ch in checks}
+    for row in reduce(DataFrame.unionAll, parts).collect() if parts else []:
+        put(by_number[row.check_no], row.observed, _outcome(by_number[row.check_no], row.observed))
     return [results[ch.check_no] for ch in checks]
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_rule, parse_invoice_datetime, utc_date
 from tillroll.functions.keys import customer_key
-from tillroll.operators.quality import duplicate_count
+from tillroll.operators.quality import duplicates
 from tillroll.operators.relational import first_per_key
 from tillroll.plans.models import (
     DEDUPE_KEY,
@@ -271,7 +271,7 @@ def country_lookup_conformance(countries: DataFrame) -> DataFrame:
     missing = countries.agg(
         *[F.count_if(F.col(c).isNull()).alias(c) for c in ["id", "iso", "nicename", "phonecode"]]
     ).first()
-    rows = [(c, "duplicates", duplicate_count(countries, c)) for c in ["nicename", "iso", "iso3"]]
+    rows = [(c, "duplicates", int(duplicates(countries, c).first()[0])) for c in ["nicename", "iso", "iso3"]]
     rows += [(c, "missing", missing[c]) for c in ["id", "iso", "nicename", "phonecode"]]
     rows = [(c, k, int(v), "pass" if v == 0 else "fail") for c, k, v in rows]
     return spark.createDataFrame(rows, "column_name string, check string, observed bigint, outcome string")

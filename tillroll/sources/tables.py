@@ -8,6 +8,7 @@ executors without recomputing upstream layers).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -58,14 +59,17 @@ def mark_complete(spark: SparkSession, path: str) -> None:
 
 
 def move_file(spark: SparkSession, file: str, source: str, target: str) -> None:
-    """Move a file, given by its URI, to the place under ``target`` that it has under ``source``, unless it has left."""
+    """Move a file, given by its URI, to the place under ``target`` that it has under ``source``.
+
+    Nothing happens if the file has left or its new place is taken.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     root, _ = _path(spark, source)
     inside = fs.makeQualified(root).toUri().relativize(p.toUri()).getPath()
     new, _ = _path(spark, f"{target}/{inside}")
-    if fs.exists(p):
+    if fs.exists(p) and not fs.exists(new):
         fs.mkdirs(new.getParent())
         if not fs.rename(p, new):
             raise OSError(f"could not move {file} to {new}")
@@ -78,11 +82,27 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in found if name[0] not in "_.")
 
 
-def move_folder(spark: SparkSession, source: str, target: str) -> None:
-    """Move a folder that this run wrote to ``target``; a target that exists is an error."""
+def empty_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """URI and modification time (ms) of the empty files below a folder, which Spark's readers leave out."""
+    p, fs = _path(spark, path)
+    found, files = fs.listFiles(p, True), []
+    while found.hasNext():
+        f = found.next()
+        if not f.getLen() and f.getPath().getName()[0] not in "_.":
+            files.append((f.getPath().toUri().toString(), f.getModificationTime()))
+    return files
+
+
+def move_folder(spark: SparkSession, source: str, target: str, missing_only: bool = False) -> None:
+    """Move a folder that this run wrote to ``target``.
+
+    A target that exists is an error, or with ``missing_only`` a reason to leave the folder where it is.
+    """
     p, fs = _path(spark, source)
     new, _ = _path(spark, target)
     if fs.exists(new):
+        if missing_only:
+            return
         raise FileExistsError(target)
     fs.mkdirs(new.getParent())
     if not fs.rename(p, new):
@@ -90,15 +110,24 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
 
 
 def create_if_absent(df: DataFrame, path: str) -> bool:
-    """Write ``df`` as a new table at ``path`` unless a table is already there.
+    """Write ``df`` as a new table at ``path`` unless there are files already.
 
     Returns True when the table was created and False when it existed, in which
-    case nothing is written, appended or merged. What an interrupted write left
-    behind is no table, and is replaced.
+    case nothing is written, appended or merged, whichever tool wrote it. The
+    table is written beside its place and moved there when it is complete, so an
+    interrupted write leaves no table.
     """
-    if table_exists(df.sparkSession, path):
-        return False
-    df.write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    p, fs = _path(spark, path)
+    if fs.exists(p):
+        if any(f.getPath().getName()[0] not in "_." for f in fs.listStatus(p)):
+            return False
+        # an empty folder can't be replaced by a move; Spark fills it when all rows are written
+        df.write.mode("append").parquet(path)
+        return True
+    staging = f"{p.getParent()}/_staging-{uuid.uuid4().hex}"
+    df.write.parquet(staging)
+    move_folder(spark, staging, path)
     return True
 
 
@@ -108,6 +137,12 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
+def discard_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run wrote."""
+    p, fs = _path(spark, path)
+    fs.delete(p, True)
+
+
 def file_signature(spark: SparkSession, path: str) -> tuple:
     """Name, size and modification time of every file of a table, in any store, for change detection."""
     p, fs = _path(spark, path)
