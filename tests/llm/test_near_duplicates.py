@@ -128,3 +128,16 @@ def test_pairs_in_a_dense_direction_are_found(spark, monkeypatch):
     found = near_vector_groups(spark.createDataFrame(table)).toArrow().sort_by("vec_id")
     assert links.sum() >= 2_000
     assert np.flatnonzero(np.asarray(found["n_links"]) != links).tolist() == []
+
+
+def test_a_long_chain_of_changes_over_several_blocks(spark):
+    # neighbours are similar, distant ones are not, so most of the group never meets its first member
+    rng = random.Random(8)
+    text, texts = sentence(rng, 60), []
+    for i in range(260):
+        texts.append(text)
+        text = changed(rng, text, 30 if i % 90 == 89 else rng.randint(1, 3))
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(docs, words=2).collect()}
+    assert [found[i] for i in range(len(texts))] == groups([shingles(t, 2) for t in texts])

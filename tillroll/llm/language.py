@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrow import map_batches
+from tillroll.llm.arrow import map_batches, ship_package
 from tillroll.llm.linear import squared_hinge_machine
 from tillroll.llm.sampling import sample_per_class
 from tillroll.llm.words import text_slices
@@ -160,31 +160,24 @@ def identify_languages(
     empty result.
     """
     names = [c for c in columns or docs.columns if c not in ("lang_pred", "lang_score")]
-    lettered = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
-    known = bool(model.families)
+    lettered = F.when(F.col(text_column).rlike(r"\p{L}"), F.col(text_column))
+    ship_package(docs.sparkSession)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    # texts go to Python alone and only once; the other columns wait in Spark
+    @F.arrow_udf("lang_pred string, lang_score double")
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
             languages, scores = [], []
-            for _, features in trigram_frequencies(batch["_text"]) if known else ():
+            for _, features in trigram_frequencies(batch) if model.families else ():
                 found, certainty = model.predict(features)
                 languages.extend(found)
                 scores.extend(certainty)
-            has_letter = batch["_has_letter"].to_pylist()
-            if not known:
-                languages, scores = [UNDETERMINED] * len(batch), [0.0] * len(batch)
-            found = [a if ok else UNDETERMINED for a, ok in zip(languages, has_letter, strict=True)]
-            sure = [float(s) if ok else 0.0 for s, ok in zip(scores, has_letter, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch[f"_{i}"] for i in range(len(names))] + [pa.array(found, pa.string()), pa.array(sure, pa.float64())],
-                [*names, "lang_pred", "lang_score"],
-            )
-
-    schema = docs.select(*names, F.lit("").alias("lang_pred"), F.lit(0.0).alias("lang_score")).schema
-    given = docs.select(
-        F.col(text_column).alias("_text"), lettered.alias("_has_letter"), *(F.col(c).alias(f"_{i}") for i, c in enumerate(names))
-    )
-    return map_batches(given, predict, schema)
+            readable = batch.is_valid().to_pylist() if model.families else [False] * len(batch)
+            found = [languages[i] if ok else UNDETERMINED for i, ok in enumerate(readable)]
+            sure = [float(scores[i]) if ok else 0.0 for i, ok in enumerate(readable)]
+            yield pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(sure, pa.float64())], ["lang_pred", "lang_score"])
+
+    return docs.select(F.struct(*names).alias("row"), predict(lettered).alias("found")).select("row.*", "found.*")
 
 
 def held_out(id_column: str = "doc_id"):

@@ -6,10 +6,12 @@
 2. Nodes with a common band key may be similar. Each is linked to the smallest
    node of the bucket, and the components of these candidate links are clusters
    outside of which no similar pair lies.
-3. Clusters are compared exactly. A large cluster is dealt into blocks and
-   every two blocks meet in one group, so no task holds a whole cluster.
-   Within a group signatures rule out most pairs, full sets decide the rest,
-   and two nodes already joined through others need no comparison.
+3. Clusters are compared exactly. A large cluster is dealt into blocks, so no
+   task holds all of it, and one of its nodes is sent to every block. Nodes that
+   join it there are joined with each other. Only the others then visit all
+   other blocks, so a large group of near copies costs linear work. Within a
+   block signatures rule out most pairs, full sets decide the rest, and two
+   nodes already joined through others need no comparison.
 4. The components of the confirmed links are the result.
 
 Nothing is capped: a bucket or cluster of any size is compared in full.
@@ -22,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrow import map_batches
@@ -120,7 +122,7 @@ def similar_nodes(members: DataFrame, fetch: Callable[[DataFrame], DataFrame], m
     """
     clusters = connected_components(candidate_links(members), work, "clusters")
     texts = work.save(fetch(clusters.withColumnRenamed("root", "cluster")), "texts")
-    links = work.save(confirmed_links(texts, make_sets, likeness), "links")
+    links = confirmed_links(texts, make_sets, likeness, work)
     return connected_components(links, work, "similar")
 
 
@@ -131,55 +133,85 @@ def candidate_links(members: DataFrame) -> DataFrame:
     return shared.select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
 
 
-def confirmed_links(texts: DataFrame, make_sets: SetMaker, likeness: Likeness) -> DataFrame:
-    """Links between nodes of a cluster whose full sets are similar enough: one spanning tree per group compared."""
+def confirmed_links(texts: DataFrame, make_sets: SetMaker, likeness: Likeness, work: Workspace) -> DataFrame:
+    """Links (a, b) that join all nodes of a cluster whose full sets are similar enough, directly or through others."""
     blocks = texts.groupBy("cluster").agg(
         F.greatest(
             F.ceil(F.sum(F.octet_length("text")) / BLOCK_BYTES),
             F.least(F.ceil(F.count("*") / BLOCK_NODES), F.lit(MOST_SMALL_BLOCKS)),
-        ).alias("blocks")
+        ).alias("blocks"),
+        F.min("node").alias("guest"),
     )
-    own = F.pmod(F.xxhash64("node"), "blocks")
-    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: i != own)
-    meets = F.transform(others, lambda i: F.least(i, own) * F.col("blocks") + F.greatest(i, own))
-    pairs = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(meets)
-    dealt = texts.join(blocks.where("blocks > 0"), "cluster").select("cluster", F.explode(pairs).alias("pair"), "node", "text")
-    together = dealt.repartition("cluster", "pair").sortWithinPartitions("cluster", "pair")
+    own = F.when(F.col("blocks") == 1, F.lit(0).cast("long")).otherwise(F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = texts.join(blocks.where("blocks > 0"), "cluster").withColumn("block", own)
+    homes = dealt.select("cluster", "block", "node", F.col("node").alias("label"), "text")
+    guests = dealt.where("node = guest and blocks > 1").select(
+        "cluster", F.explode(_other_blocks()).alias("block"), "node", F.col("node").alias("label"), "text"
+    )
+    # each node with the smallest node that it is joined with in its block
+    joined = work.save(_joined_in_blocks(homes.union(guests), make_sets, likeness), "joined")
+    apart = joined.join(blocks.where("blocks > 1"), "cluster").where("label != guest")
+    visited = apart.select("cluster", "blocks").distinct()
+    labels = joined.groupBy("node").agg(F.min("label").alias("label"))
+    dealt = dealt.drop("blocks").join(visited, "cluster").join(labels, "node")
+    homes = dealt.select("cluster", "block", "node", "label", "text")
+    guests = dealt.where("label != guest").select("cluster", F.explode(_other_blocks()).alias("block"), "node", "label", "text")
+    links = joined.union(_joined_in_blocks(homes.union(guests), make_sets, likeness))
+    return work.save(links.where("node != label").select(F.col("node").alias("a"), F.col("label").alias("b")).distinct(), "links")
+
+
+def _other_blocks() -> Column:
+    return F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: i != F.col("block"))
+
+
+def _joined_in_blocks(members: DataFrame, make_sets: SetMaker, likeness: Likeness) -> DataFrame:
+    """(cluster, node, label) for the nodes of each block; nodes joined by similarity get the smallest label among them.
+
+    ``members`` has cluster, block, node, label and text. Nodes that have the same
+    label already are joined.
+    """
+    together = members.repartition("cluster", "block").sortWithinPartitions("cluster", "block")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = likeness.hasher()
-        for nodes, sets in _groups(batches, make_sets):
-            pairs = linked_pairs(sets, likeness, hasher)
-            if pairs:
-                left, right = zip(*pairs, strict=True)
-                ends = [pa.array([nodes[i] for i in side], pa.int64()) for side in (left, right)]
-                yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
+        for cluster, nodes, names, sets in _groups(batches, make_sets):
+            first: dict[int, int] = {}
+            labels = np.array([first.setdefault(name, i) for i, name in enumerate(names)])
+            linked_pairs(sets, likeness, hasher, labels)
+            least = np.full(len(labels), np.iinfo(np.int64).max)
+            np.minimum.at(least, labels, np.array(names, dtype=np.int64))
+            columns = [pa.array([cluster] * len(nodes), pa.int64()), pa.array(nodes, pa.int64()), pa.array(least[labels])]
+            yield pa.RecordBatch.from_arrays(columns, ["cluster", "node", "label"])
 
-    return map_batches(together, compare, "a long, b long").distinct()
+    return map_batches(together, compare, "cluster long, node long, label long")
 
 
-def _groups(batches: Iterator[pa.RecordBatch], make_sets: SetMaker) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """Nodes and sets of each (cluster, pair), whose rows lie together; a repeated node counts once."""
+def _groups(batches: Iterator[pa.RecordBatch], make_sets: SetMaker) -> Iterator[tuple[int, list[int], list[int], list[np.ndarray]]]:
+    """Cluster, nodes, labels and sets of each (cluster, block), whose rows lie together; a repeated node counts once."""
     key, nodes = None, {}
     for batch in batches:
-        keys = list(zip(batch["cluster"].to_pylist(), batch["pair"].to_pylist(), strict=True))
-        names = batch["node"].to_pylist()
+        keys = list(zip(batch["cluster"].to_pylist(), batch["block"].to_pylist(), strict=True))
+        names, labels = batch["node"].to_pylist(), batch["label"].to_pylist()
         for first, values, firsts in make_sets(batch["text"]):
             for i, (a, b) in enumerate(zip(firsts[:-1], firsts[1:], strict=True), first):
                 if keys[i] != key:
                     if len(nodes) > 1:
-                        yield list(nodes), list(nodes.values())
+                        yield key[0], list(nodes), *map(list, zip(*nodes.values(), strict=True))
                     key, nodes = keys[i], {}
-                nodes.setdefault(names[i], values[a:b])
+                nodes.setdefault(names[i], (labels[i], values[a:b]))
     if len(nodes) > 1:
-        yield list(nodes), list(nodes.values())
+        yield key[0], list(nodes), *map(list, zip(*nodes.values(), strict=True))
 
 
-def linked_pairs(sets: list[np.ndarray], likeness: Likeness, hasher: MinHasher) -> list[tuple[int, int]]:
+def linked_pairs(
+    sets: list[np.ndarray], likeness: Likeness, hasher: MinHasher, labels: np.ndarray | None = None
+) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all sets joined by similarity, found without comparing joined ones.
 
     Sets outside the largest component so far are compared, one at a time,
     with all sets of other components; whatever is then left lies inside it.
+    ``labels`` gives sets that are joined already the same number, that of one of
+    them, and is brought up to date.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -187,7 +219,8 @@ def linked_pairs(sets: list[np.ndarray], likeness: Likeness, hasher: MinHasher)
     if n > 2:
         firsts = np.concatenate([[0], np.cumsum(sizes)])
         signatures = short_signature(hasher.minima(np.concatenate(sets), firsts))
-    labels, waiting, pairs = np.arange(n), np.ones(n, dtype=bool), []
+    labels = np.arange(n) if labels is None else labels
+    waiting, pairs = np.ones(n, dtype=bool), []
     while True:
         largest = np.bincount(labels, minlength=n).argmax()
         rest = np.flatnonzero(waiting & (labels != largest))
