@@ -40,6 +40,9 @@ BLOCK_BYTES = 1 << 24
 BLOCK_NODES = 64
 MOST_SMALL_BLOCKS = 32
 
+#: Nodes at home in a block, joined with the cluster's first member or not, and nodes that visit it.
+JOINED, APART, VISITING = 0, 1, 2
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -144,22 +147,24 @@ def confirmed_links(texts: DataFrame, make_sets: SetMaker, likeness: Likeness, w
     )
     own = F.when(F.col("blocks") == 1, F.lit(0).cast("long")).otherwise(F.pmod(F.xxhash64("node"), "blocks"))
     dealt = texts.join(blocks.where("blocks > 0"), "cluster").withColumn("block", own)
-    homes = dealt.select("cluster", "block", "node", F.col("node").alias("label"), "text")
-    guests = dealt.where("node = guest and blocks > 1").select(
-        "cluster", F.explode(_other_blocks()).alias("block"), "node", F.col("node").alias("label"), "text"
-    )
+    dealt = dealt.withColumns({"label": F.col("node"), "role": F.lit(None).cast("int")})
+    homes = dealt.select(*_MEMBER)
+    guests = dealt.where("node = guest and blocks > 1").withColumn("block", F.explode(_other_blocks())).select(*_MEMBER)
     # each node with the smallest node that it is joined with in its block
     joined = work.save(_joined_in_blocks(homes.union(guests), make_sets, likeness), "joined")
     apart = joined.join(blocks.where("blocks > 1"), "cluster").where("label != guest")
     visited = apart.select("cluster", "blocks").distinct()
     labels = joined.groupBy("node").agg(F.min("label").alias("label"))
-    dealt = dealt.drop("blocks").join(visited, "cluster").join(labels, "node")
-    homes = dealt.select("cluster", "block", "node", "label", "text")
-    guests = dealt.where("label != guest").select("cluster", F.explode(_other_blocks()).alias("block"), "node", "label", "text")
+    dealt = dealt.drop("blocks", "label").join(visited, "cluster").join(labels, "node")
+    homes = dealt.withColumn("role", F.when(F.col("label") == F.col("guest"), JOINED).otherwise(APART)).select(*_MEMBER)
+    guests = dealt.where("label != guest").withColumns({"block": F.explode(_other_blocks()), "role": F.lit(VISITING)}).select(*_MEMBER)
     links = joined.union(_joined_in_blocks(homes.union(guests), make_sets, likeness))
     return work.save(links.where("node != label").select(F.col("node").alias("a"), F.col("label").alias("b")).distinct(), "links")
 
 
+_MEMBER = ["cluster", "block", "node", "label", "role", "text"]
+
+
 def _other_blocks() -> Column:
     return F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: i != F.col("block"))
 
@@ -167,17 +172,18 @@ def _other_blocks() -> Column:
 def _joined_in_blocks(members: DataFrame, make_sets: SetMaker, likeness: Likeness) -> DataFrame:
     """(cluster, node, label) for the nodes of each block; nodes joined by similarity get the smallest label among them.
 
-    ``members`` has cluster, block, node, label and text. Nodes that have the same
-    label already are joined.
+    Nodes that have the same label already are joined. Nodes with a role are
+    compared only where no other block compares them, see ``left_to_compare``.
     """
     together = members.repartition("cluster", "block").sortWithinPartitions("cluster", "block")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = likeness.hasher()
-        for cluster, nodes, names, sets in _groups(batches, make_sets):
+        for cluster, nodes, names, roles, sets in _groups(batches, make_sets):
             first: dict[int, int] = {}
             labels = np.array([first.setdefault(name, i) for i, name in enumerate(names)])
-            linked_pairs(sets, likeness, hasher, labels)
+            compared = None if roles[0] is None else left_to_compare(np.array(nodes), np.array(roles))
+            linked_pairs(sets, likeness, hasher, labels, compared)
             least = np.full(len(labels), np.iinfo(np.int64).max)
             np.minimum.at(least, labels, np.array(names, dtype=np.int64))
             columns = [pa.array([cluster] * len(nodes), pa.int64()), pa.array(nodes, pa.int64()), pa.array(least[labels])]
@@ -186,32 +192,52 @@ def _joined_in_blocks(members: DataFrame, make_sets: SetMaker, likeness: Likenes
     return map_batches(together, compare, "cluster long, node long, label long")
 
 
-def _groups(batches: Iterator[pa.RecordBatch], make_sets: SetMaker) -> Iterator[tuple[int, list[int], list[int], list[np.ndarray]]]:
-    """Cluster, nodes, labels and sets of each (cluster, block), whose rows lie together; a repeated node counts once."""
+def _groups(batches: Iterator[pa.RecordBatch], make_sets: SetMaker) -> Iterator[tuple[int, list, list, list, list]]:
+    """Cluster, nodes, labels, roles and sets of each (cluster, block), whose rows lie together; a repeated node counts once."""
     key, nodes = None, {}
     for batch in batches:
         keys = list(zip(batch["cluster"].to_pylist(), batch["block"].to_pylist(), strict=True))
-        names, labels = batch["node"].to_pylist(), batch["label"].to_pylist()
+        names, labels, roles = (batch[c].to_pylist() for c in ("node", "label", "role"))
         for first, values, firsts in make_sets(batch["text"]):
             for i, (a, b) in enumerate(zip(firsts[:-1], firsts[1:], strict=True), first):
                 if keys[i] != key:
                     if len(nodes) > 1:
                         yield key[0], list(nodes), *map(list, zip(*nodes.values(), strict=True))
                     key, nodes = keys[i], {}
-                nodes.setdefault(names[i], (labels[i], values[a:b]))
+                nodes.setdefault(names[i], (labels[i], roles[i], values[a:b]))
     if len(nodes) > 1:
         yield key[0], list(nodes), *map(list, zip(*nodes.values(), strict=True))
 
 
+def left_to_compare(nodes: np.ndarray, roles: np.ndarray) -> Callable[[int], np.ndarray]:
+    """For a node of a block, which others it must meet here.
+
+    Those at home in one block have met. A visitor meets them, but of two nodes
+    that visit each other's blocks only the smaller one counts as a visitor.
+    """
+
+    def others(x: int) -> np.ndarray:
+        if roles[x] == VISITING:
+            return (roles == JOINED) | ((roles == APART) & (nodes > nodes[x]))
+        return (roles == VISITING) & ((roles[x] == JOINED) | (nodes < nodes[x]))
+
+    return others
+
+
 def linked_pairs(
-    sets: list[np.ndarray], likeness: Likeness, hasher: MinHasher, labels: np.ndarray | None = None
+    sets: list[np.ndarray],
+    likeness: Likeness,
+    hasher: MinHasher,
+    labels: np.ndarray | None = None,
+    compared: Callable[[int], np.ndarray] | None = None,
 ) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all sets joined by similarity, found without comparing joined ones.
 
     Sets outside the largest component so far are compared, one at a time,
     with all sets of other components; whatever is then left lies inside it.
     ``labels`` gives sets that are joined already the same number, that of one of
-    them, and is brought up to date.
+    them, and is brought up to date. ``compared`` leaves out pairs that are compared
+    elsewhere.
     """
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
@@ -229,7 +255,7 @@ def linked_pairs(
         x = rest[0]
         waiting[x] = False
         near = (100 * np.minimum(sizes, sizes[x]) >= likeness.percent * np.maximum(sizes, sizes[x])) & (labels != labels[x])
-        others = np.flatnonzero(near)
+        others = np.flatnonzero(near if compared is None else near & compared(x))
         if signatures is not None and len(others):
             alike = (signatures[others] == signatures[x]).mean(axis=1)
             keep = alike >= likeness.least_estimate()
