@@ -1,16 +1,19 @@
 """Token counts, personal data, benchmark items, languages and toxicity on rows built here."""
 
+import hashlib
+import itertools
 import os
 import random
 import re
 
+import numpy as np
 import pytest
 from brute import SYLLABLES, changed, sentence, shingles
 from pyspark.sql import functions as F
 
 from tillroll.llm.contamination import find_benchmark_items, without_benchmark_items
 from tillroll.llm.language import LanguageModel, identify_languages, train_language_model
-from tillroll.llm.personal_data import LABELS, find_personal_data, pattern_spans, train_tagger, word_features
+from tillroll.llm.personal_data import LABELS, WordTagger, find_personal_data, pattern_spans, query_personal_data, train_tagger, word_features
 from tillroll.llm.secret_examples import labelled_words
 from tillroll.llm.token_counts import bytes_within, token_prefixes, tokens_within, truncated
 from tillroll.llm.toxicity import score_toxicity, train_toxicity_chain
@@ -68,8 +71,59 @@ def test_secrets_are_found_by_shape_and_context(spark):
     value = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"
     rows = [(1, f'é the key token = "{value}" and version 4.0.', "", ""), (2, "nothing in 2024 here", "", ""), (3, None, "", ""), (None, "", "", "")]
     found = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(rows, DOCS), tagger).collect()}
-    assert [tuple(s) for s in found[1].secrets] == [("secret", 19, 59)] and rows[0][1][19:59] == value
-    assert len(found) == 4 and not any(found[i].secrets or found[i].patterns for i in (2, 3, None))
+    assert [tuple(s) for s in found[1].tagged] == [("secret", 19, 59)] and rows[0][1][19:59] == value
+    assert len(found) == 4 and not any(found[i].tagged or found[i].patterns for i in (2, 3, None))
+
+
+def test_secrets_without_digits_are_found_and_talk_about_them_is_not(spark):
+    # The secrets are made up for the test.
+    secrets = ["correcthorsebatterystaple", "QWhrTzzLkPqRsTuVwXyZaBcD", "abcdefqwertyzxcvbn"]
+    texts = [f"the password is {secrets[0]}", f'api_key = "{secrets[1]}"', f"token: {secrets[2]} and version 4.0"]
+    plain = ["the password is required for the key", "see getUserName and https://example.com/de/page", "a | b | c"]
+    docs = spark.createDataFrame([(i, t, "", "") for i, t in enumerate(texts + plain)], DOCS)
+    found = {r.doc_id: r.tagged for r in find_personal_data(docs, train_tagger(labelled_words())).collect()}
+    assert [[texts[i][s.start : s.end] for s in found[i]] for i in range(3)] == [[s] for s in secrets]
+    assert not any(found[i] for i in (3, 4, 5))
+
+
+@pytest.mark.parametrize("lead", [0, 2, 6])
+def test_best_labels_equal_those_of_all_sequences(lead):
+    rng, size = np.random.default_rng(lead), len(LABELS)
+    tagger = WordTagger(np.zeros((1, size)), rng.normal(size=(size, size)))
+    lengths = rng.integers(0, 6, 40)
+    firsts = np.concatenate([[0], np.cumsum(lengths)])
+    scores = rng.normal(size=(firsts[-1], size)) * 2
+    scores[:, 0] += lead * rng.integers(0, 2, len(scores))
+    found = tagger.best_labels(scores, firsts)
+    for a, b in itertools.pairwise(firsts):
+        total = lambda path, a=a: sum(scores[a + i, k] for i, k in enumerate(path)) + sum(tagger.steps[p] for p in itertools.pairwise(path))
+        assert tuple(found[a:b]) == max(itertools.product(range(size), repeat=b - a), key=total)
+
+
+def test_numbers_and_digests_match_plain_expressions(spark, tmp_path):
+    def luhn(digits):
+        return sum(int(d) if i % 2 == 0 else sum(map(int, str(2 * int(d)))) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    card, phone = re.compile(r"[0-9]([\x20-]?[0-9])+"), re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+    rng, texts = random.Random(12), [None, ""]
+    for _ in range(400):
+        texts.append("".join(rng.choices([*"0123456789" * 3, " ", "-", "+", "a", "é", "(", ". ", " x@y.example "], k=rng.randint(10, 80))))
+    expected = {}
+    for i, text in enumerate(texts):
+        known = pattern_spans(text or "")
+        assert known["card"] == [m.span() for m in card.finditer(text or "") if 16 <= len(digits(m)) <= 19 and luhn(digits(m))]
+        assert known["phone"] == [m.span() for m in phone.finditer(text or "") if 8 <= len(digits(m)) <= 15]
+        expected[i] = [f"{kind}:{a}:{b}" for kind, spans in known.items() for a, b in spans]
+    assert sum("card" in " ".join(e) for e in expected.values()) > 5
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = query_personal_data(spark, str(tmp_path)).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        base, spans = expected[row.doc_id], [s.split(":") for s in row.spans.split(",") if s]
+        assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+        assert set(base) <= set(row.spans.split(",")) | {""} and row.n_card + row.n_phone + row.n_email + row.n_ip == len(base)
+        assert spans == sorted(spans, key=lambda s: (LABELS.index(s[0]), int(s[1])))
 
 
 def test_benchmark_items_in_documents(spark):

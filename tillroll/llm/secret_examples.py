@@ -15,7 +15,7 @@ _SECRET_NAMES = ("token", "password", "secret", "api_key", "apikey", "key", "pas
 _SYLLABLES = ("an", "er", "in", "the", "on", "re", "st", "la", "que", "ich", "ver", "men", "ado", "eau", "ung", "ci")
 
 
-def labelled_words(sentences: int = 360, seed: int = 11) -> list[tuple[int, str, str]]:
+def labelled_words(sentences: int = 1600, seed: int = 11) -> list[tuple[int, str, str]]:
     """(sentence, word, label) in reading order; labels as in ``personal_data.LABELS``."""
     rng = random.Random(seed)
     table = []
@@ -50,15 +50,27 @@ def _private(rng: random.Random) -> list[tuple[str, str]]:
         return [(part, kind) for part in parts]
     if kind == "phone":
         return [(f"+{rng.randint(1, 99)}", kind), (f"({_digits(rng, 3)})", kind), (f"{_digits(rng, 3)}-{_digits(rng, 4)}", kind)]
-    alphabet = rng.choice((string.hexdigits[:16], string.hexdigits[:16], string.ascii_letters + string.digits))
-    value = "".join(rng.choices(alphabet, k=rng.choice((12, 16, 24, 32, 40, 40, 64)))) + _digits(rng, 1)
-    quote = rng.choice(('"', '"', "'", ""))
-    return [(rng.choice(_SECRET_NAMES), "none"), (rng.choice(_ASSIGN), "none"), (f"{quote}{value}{quote}", kind)]
+    name, assign, quote = rng.choice(_SECRET_NAMES), rng.choice(_ASSIGN), rng.choice(('"', '"', "'", ""))
+    value = f"{quote}{_secret(rng)}{quote}"
+    form = rng.random()
+    if form < 0.1:
+        return [(f"{name}={value}", kind)]
+    if form < 0.5:
+        return [(name + rng.choice((":", ":", "=")), "none"), (value, kind)]
+    return [(name, "none"), (assign, "none"), (value, kind)]
+
+
+def _secret(rng: random.Random) -> str:
+    """Random letters and digits, random letters alone, or several words written as one."""
+    if rng.random() < 0.3:
+        return "".join(rng.choices(_SYLLABLES, k=rng.randint(7, 12)))
+    alphabet = rng.choice((string.hexdigits[:16], string.hexdigits[:16], string.ascii_letters + string.digits, string.ascii_letters, string.ascii_lowercase))
+    return "".join(rng.choices(alphabet, k=rng.choice((12, 16, 24, 32, 40, 40, 64))))
 
 
 def _harmless(rng: random.Random) -> list[tuple[str, str]]:
-    """Versions, years, prices, times, ordinals, counts and plain words beside an equals sign."""
-    form = rng.randrange(8)
+    """Versions, years, prices, times, ordinals, counts, names in code, links, long words, table rows, and talk about secrets."""
+    form = rng.randrange(15)
     if form == 0:
         words = ["License,", "version", f"{rng.randint(1, 9)}." + rng.choice(("", "0.", "0"))]
     elif form == 1:
@@ -73,6 +85,21 @@ def _harmless(rng: random.Random) -> list[tuple[str, str]]:
         words = [rng.choice("nxyk"), "=", str(rng.randint(0, 9999))]
     elif form == 6:
         words = [str(rng.randint(1, 31)) + rng.choice(("th", "st", "er", ".", "º")), *_filler(rng, 1)]
-    else:
+    elif form == 7:
         words = [rng.choice(("the", "a", "no")), rng.choice(_SECRET_NAMES), *_filler(rng, 2), str(rng.randint(2, 500))]
+    elif form == 8:
+        words = [*_filler(rng, 1), "".join(w.strip(".,").capitalize() for w in _filler(rng, rng.randint(2, 4)))]
+    elif form == 9:
+        words = ["https://" + "/".join(w.strip(".,") for w in _filler(rng, rng.randint(2, 5)))]
+    elif form == 10:
+        long = "".join(rng.choices(_SYLLABLES, k=rng.randint(5, 10)))
+        words = [*_filler(rng, 1), *rng.choice(([], [rng.choice(_ASSIGN)])), rng.choice((long, long.capitalize()))]
+    elif form == 11:
+        words = [rng.choice(_SECRET_NAMES) + rng.choice(("", ":")), *_filler(rng, 3)]
+    elif form == 12:
+        words = [rng.choice(_SECRET_NAMES), rng.choice(_ASSIGN), *_filler(rng, 3)]
+    elif form == 13:
+        words = [w for word in _filler(rng, rng.randint(3, 8)) for w in (word, "|")]
+    else:
+        words = _filler(rng, rng.randint(6, 12))
     return [(word, "none") for word in words]
