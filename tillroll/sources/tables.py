@@ -93,6 +93,12 @@ def empty_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     return files
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made itself."""
+    p, fs = _path(spark, path)
+    fs.delete(p, True)
+
+
 def move_folder(spark: SparkSession, source: str, target: str, missing_only: bool = False) -> None:
     """Move a folder that this run wrote to ``target``.
 
