@@ -107,8 +107,8 @@ def dim_datetime(clean: DataFrame, strict: bool = False) -> DataFrame:
     return parsed.select("datetime_id", "datetime", *calendar_parts("datetime"))
 
 
-def fact_lines(clean: DataFrame) -> DataFrame:
-    """Positive-quantity clean lines with their dimension keys and line total."""
+def fact_lines(clean: DataFrame, *extra: str) -> DataFrame:
+    """Positive-quantity clean lines with their dimension keys and line total, and any ``extra`` columns."""
     return clean.where(F.col("Quantity") > 0).select(
         F.col("InvoiceNo").alias("invoice_id"),
         F.col("InvoiceDate").alias("datetime_id"),
@@ -116,6 +116,7 @@ def fact_lines(clean: DataFrame) -> DataFrame:
         customer_key("CustomerID", "Country").alias("customer_id"),
         F.col("Quantity").alias("quantity"),
         line_total("Quantity", "UnitPrice").alias("total"),
+        *extra,
     )
 
 
