@@ -8,9 +8,10 @@ import pytest
 from brute import changed, groups, sentence, shingles
 
 from tillroll.llm import near_vectors
-from tillroll.llm.line_duplicates import remove_similar_lines
+from tillroll.llm.line_duplicates import LIKE_LINES, character_shingle_sets, remove_similar_lines
 from tillroll.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from tillroll.llm.near_vectors import near_vector_groups
+from tillroll.llm.similar_sets import band_rows, candidate_links
 
 SCHEMA = "doc_id long, text string, id string, node int, text_hash string"
 
@@ -31,6 +32,13 @@ def documents() -> list[tuple]:
     return [(i, text, "other", 1, None) for i, text in enumerate(texts)]
 
 
+def test_candidates_need_one_pass_over_the_texts(spark):
+    texts = spark.createDataFrame([(3, "same words here"), (1, "same words here"), (2, "nothing alike at all")], "node long, text string")
+    links = candidate_links(band_rows(texts, character_shingle_sets, LIKE_LINES))
+    assert links._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert [tuple(r) for r in links.collect()] == [(3, 1)]
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_groups_match_all_pairs(spark, words):
     rows = documents()
