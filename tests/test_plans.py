@@ -3,6 +3,7 @@
 import math
 
 from helpers import duckdb_rows, tables_dir
+from tillroll.operators.relational import first_per_key, first_per_key_unsorted
 from tillroll.plans import analytics, approx, reports, warehouse
 from tillroll.plans.models import STAR_SCHEMA_CTES, clean_retail, fct_invoices, read_inputs
 
@@ -28,6 +29,24 @@ def test_dedupe_limits_rows_before_the_shuffle(spark):
     assert "WindowGroupLimit" in text
 
 
+def test_dedupe_sorts_lines_once(spark):
+    df = clean_retail(read_inputs(spark, tables_dir("sf0.001"))[0])
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    # the second part of the union is for hot keys, of which there are none here
+    usual, hot = final.split("Union", 1)[1].split("\n      +- ", 1)
+    assert usual.count("Sort [") == 1 and "EmptyRelation" in hot
+
+
+def test_hot_keys_and_others_give_the_same_first_rows(spark):
+    rows = [(k, v) for k in (None, "a", "b") for v in (3, None, 1)] + [("hot", v) for v in range(50, 0, -1)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    expected = sorted(first_per_key(df, ["k"], ["v"]).collect(), key=str)
+    assert len(expected) == 4
+    for hot_rows in (0, 10, 1000):
+        assert sorted(first_per_key_unsorted(df, ["k"], ["v"], hot_rows).collect(), key=str) == expected
+
+
 def test_fact_joins_broadcast_written_dimensions(spark):
     star = warehouse.warehouse_star(spark, tables_dir("sf0.001"))
     fact = fct_invoices(star.clean, star.dim_datetime, star.dim_product, star.dim_customer)

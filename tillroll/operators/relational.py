@@ -4,7 +4,8 @@ Design notes for large inputs:
 
 * ``first_per_key`` is a ``row_number`` window filtered to 1. Spark plans it
   with a partial ``WindowGroupLimit`` before the shuffle, so a hot key sends at
-  most one row per map partition across the network.
+  most one row per map partition across the network. That limit sorts every
+  input partition; ``first_per_key_unsorted`` keeps it for hot keys only.
 * Joins carry no broadcast hints: the planner and adaptive execution choose from
   the sizes in bytes that they know.
 * ``top_k`` is ``orderBy().limit()``, planned as ``TakeOrderedAndProject``:
@@ -39,6 +40,31 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     return df.withColumn(rn, F.row_number().over(w)).where(F.col(rn) == 1).drop(rn)
 
 
+#: Keys are counted in this many groups; a group with more rows than a task sorts in seconds holds a hot key.
+KEY_GROUPS = 1 << 16
+HOT_ROWS = 1 << 20
+
+
+def first_per_key_unsorted(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """``first_per_key`` for large tables whose keys seldom repeat: rows are sorted once, after the shuffle.
+
+    Dropping repeats before the shuffle means sorting each input partition,
+    which spills as much as the shuffle writes and drops next to nothing. Only
+    keys with more than about ``hot_rows`` rows need it, so that no task gets all
+    of them; a count of the key columns finds these. ``df`` is read twice, and
+    must give the same rows each time.
+    """
+    group = F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS))
+    name = "__key_group"
+    hot = F.broadcast(df.groupBy(group.alias(name)).count().where(F.col("count") > hot_rows).select(name))
+    rows = df.withColumn(name, group)
+    spread = rows.join(hot, name, "left_anti").drop(name).repartition(*keys)
+    repeated = rows.join(hot, name, "left_semi").drop(name)
+    return first_per_key(spread, keys, order_by).union(first_per_key(repeated, keys, order_by))
+
+
 def lookup_left_join(
     df: DataFrame,
     lookup: DataFrame,

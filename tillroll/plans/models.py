@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import calendar_parts, line_total, parse_invoice_datetime
 from tillroll.functions.keys import customer_key, product_key
-from tillroll.operators.relational import first_per_key, lookup_left_join, star_join
+from tillroll.operators.relational import first_per_key, first_per_key_unsorted, lookup_left_join, star_join
 from tillroll.session import read_table
 
 # The eight columns of an invoice line, in delivery order.
@@ -58,7 +58,7 @@ def clean_retail(raw: DataFrame) -> DataFrame:
     missing = [c for c in RAW_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"raw invoice lines lack columns: {', '.join(missing)}")
-    return first_per_key(raw.select(*RAW_COLUMNS), DEDUPE_KEY, DEDUPE_ORDER)
+    return first_per_key_unsorted(raw.select(*RAW_COLUMNS), DEDUPE_KEY, DEDUPE_ORDER)
 
 
 def clean_country(countries: DataFrame) -> DataFrame:
