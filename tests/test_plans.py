@@ -47,6 +47,22 @@ def test_hot_keys_and_others_give_the_same_first_rows(spark):
         assert sorted(first_per_key_unsorted(df, ["k"], ["v"], hot_rows).collect(), key=str) == expected
 
 
+def test_large_tables_are_sorted_in_more_parts_than_the_session_has(spark):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df = spark.range(100 * usual).selectExpr("id div 2 as k", "id as v")
+    firsts = first_per_key_unsorted(df, ["k"], ["v"], rows_per_task=25)
+    assert f", {4 * usual})" in plan_text(firsts).split("REPARTITION_BY_NUM")[0]
+    assert firsts.where("v = 2 * k").count() == firsts.count() == 50 * usual
+
+
+def test_lines_of_an_invoice_stay_in_one_partition(spark):
+    lines = spark.range(400).selectExpr("id div 20 as invoice", "id % 10 as code", "id as v")
+    firsts = first_per_key_unsorted(lines, ["invoice", "code"], ["v"], rows_per_task=10, together=["invoice"])
+    parts = firsts.selectExpr("invoice", "v", "spark_partition_id() as part").collect()
+    assert len(parts) == 200 and len({(r.invoice, r.part) for r in parts}) == 20
+    assert all(r.v % 20 < 10 for r in parts)
+
+
 def test_fact_joins_broadcast_written_dimensions(spark):
     star = warehouse.warehouse_star(spark, tables_dir("sf0.001"))
     fact = fct_invoices(star.clean, star.dim_datetime, star.dim_product, star.dim_customer)

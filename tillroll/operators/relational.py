@@ -43,24 +43,47 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
 #: Keys are counted in this many groups; a group with more rows than a task sorts in seconds holds a hot key.
 KEY_GROUPS = 1 << 16
 HOT_ROWS = 1 << 20
+#: As many rows of an invoice line's width are sorted in about a hundred megabytes.
+ROWS_PER_TASK = 1 << 19
+
+
+def repartition_to_sort(df: DataFrame, rows: int, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df``, which has ``rows`` rows, dealt by ``keys`` into parts that a task sorts in memory.
+
+    The session's number of shuffle partitions holds unless it is too small for
+    the table; tasks would then spill all they sort.
+    """
+    parts = -(-rows // rows_per_task)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *keys) if parts > usual else df.repartition(*keys)
 
 
 def first_per_key_unsorted(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], hot_rows: int = HOT_ROWS
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    hot_rows: int = HOT_ROWS,
+    rows_per_task: int = ROWS_PER_TASK,
+    together: Sequence[str] | None = None,
 ) -> DataFrame:
     """``first_per_key`` for large tables whose keys seldom repeat: rows are sorted once, after the shuffle.
 
     Dropping repeats before the shuffle means sorting each input partition,
     which spills as much as the shuffle writes and drops next to nothing. Only
     keys with more than about ``hot_rows`` rows need it, so that no task gets all
-    of them; a count of the key columns finds these. ``df`` is read twice, and
-    must give the same rows each time.
+    of them; a count of the key columns finds these. ``df`` is counted at once
+    and then read twice, and must give the same rows each time.
+
+    ``together`` names those of the ``keys`` whose equal values stay in one partition
+    (all by default). Related rows side by side take less space when written, and
+    are combined before later shuffles.
     """
-    group = F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS))
+    together = together or keys
+    group = F.pmod(F.xxhash64(*together), F.lit(KEY_GROUPS))
     name = "__key_group"
     hot = F.broadcast(df.groupBy(group.alias(name)).count().where(F.col("count") > hot_rows).select(name))
     rows = df.withColumn(name, group)
-    spread = rows.join(hot, name, "left_anti").drop(name).repartition(*keys)
+    spread = repartition_to_sort(rows.join(hot, name, "left_anti").drop(name), df.count(), together, rows_per_task)
     repeated = rows.join(hot, name, "left_semi").drop(name)
     return first_per_key(spread, keys, order_by).union(first_per_key(repeated, keys, order_by))
 

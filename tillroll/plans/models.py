@@ -39,6 +39,8 @@ RAW_COLUMNS = [
 ]
 # A repeated invoice line shares these four columns.
 DEDUPE_KEY = ["InvoiceNo", "StockCode", "InvoiceDate", "CustomerID"]
+# The lines of one invoice share these of them.
+INVOICE_KEY = ["InvoiceNo", "InvoiceDate", "CustomerID"]
 # Among lines of one key, the survivor is the first in this order (ascending, NULLs last).
 DEDUPE_ORDER = ["Description", "Quantity", "UnitPrice", "Country"]
 
@@ -58,7 +60,7 @@ def clean_retail(raw: DataFrame) -> DataFrame:
     missing = [c for c in RAW_COLUMNS if c not in raw.columns]
     if missing:
         raise ValueError(f"raw invoice lines lack columns: {', '.join(missing)}")
-    return first_per_key_unsorted(raw.select(*RAW_COLUMNS), DEDUPE_KEY, DEDUPE_ORDER)
+    return first_per_key_unsorted(raw.select(*RAW_COLUMNS), DEDUPE_KEY, DEDUPE_ORDER, together=INVOICE_KEY)
 
 
 def clean_country(countries: DataFrame) -> DataFrame:
