@@ -3,7 +3,7 @@
 import math
 
 from helpers import duckdb_rows, tables_dir
-from tillroll.operators.relational import first_per_key, first_per_key_unsorted
+from tillroll.operators.relational import first_per_key, first_per_key_unsorted, star_join
 from tillroll.plans import analytics, approx, reports, warehouse
 from tillroll.plans.models import STAR_SCHEMA_CTES, clean_retail, fct_invoices, read_inputs
 
@@ -63,6 +63,14 @@ def test_lines_of_an_invoice_stay_in_one_partition(spark):
     assert all(r.v % 20 < 10 for r in parts)
 
 
+def test_large_dimensions_shuffle_only_keys_of_the_fact(spark, tmp_path):
+    fact = spark.createDataFrame([(k, v) for k in ("a", "b", "c", None) for v in range(3)], "k string, v int")
+    dim = spark.createDataFrame([("a",), ("b",), ("b",), ("d",), (None,)], "k string")
+    joined = star_join(fact, [(dim, "k")], str(tmp_path), many_members=1)
+    assert sorted(joined.select("k", "v").collect()) == sorted(star_join(fact, [(dim, "k")]).select("k", "v").collect())
+    assert joined.count() == 9 and "Exchange hashpartitioning" not in plan_text(joined)
+
+
 def test_fact_joins_broadcast_written_dimensions(spark):
     star = warehouse.warehouse_star(spark, tables_dir("sf0.001"))
     fact = fct_invoices(star.clean, star.dim_datetime, star.dim_product, star.dim_customer)

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.sources.tables import write_table
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -105,17 +107,46 @@ def lookup_left_join(
     return joined.drop("__lookup_key")
 
 
-def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str]]) -> DataFrame:
+#: Keys of a dimension with more members may be too many to broadcast.
+MANY_MEMBERS = 1 << 16
+
+
+def star_join(
+    fact: DataFrame, dims: Sequence[tuple[DataFrame, str]], folder: str | None = None, many_members: int = MANY_MEMBERS
+) -> DataFrame:
     """Inner-join a fact to each dimension on its key, keeping fact columns only.
 
     A fact row appears once per matching dimension row, as inner joins do.
+
+    Joining a large dimension shuffles the whole fact, though nearly every key
+    has just one member. Given a ``folder`` to write to, and dimensions that are
+    written already, only the fact's distinct keys are shuffled to find those that
+    have none or several; the fact then meets these few.
     """
     out = fact
     for dim, key in dims:
-        out = out.join(dim.select(F.col(key)), key, "inner")
+        if folder and dim.count() > many_members:
+            out = _join_by_exceptions(out, _keys_to_adjust(fact, dim, key, f"{folder}/{key}"), key)
+        else:
+            out = out.join(dim.select(F.col(key)), key, "inner")
     return out
 
 
+def _keys_to_adjust(fact: DataFrame, dim: DataFrame, key: str, path: str) -> DataFrame:
+    """The fact's keys that don't have exactly one member, with their number; written, so that joins know their size."""
+    members = dim.groupBy(key).agg(F.count(F.lit(1)).alias("__members"))
+    used = fact.where(F.col(key).isNotNull()).select(key).distinct()
+    counted = used.join(members, key, "left").select(key, F.coalesce("__members", F.lit(0)).cast("int").alias("__members"))
+    return write_table(counted.where("__members != 1"), path)
+
+
+def _join_by_exceptions(fact: DataFrame, odd: DataFrame, key: str) -> DataFrame:
+    """Each row of ``fact`` with a key as often as ``odd`` says, or once."""
+    found = fact.where(F.col(key).isNotNull()).join(odd, key, "left").where("__members is null or __members > 0")
+    times = F.array_repeat(F.lit(0), F.coalesce("__members", F.lit(1)))
+    return found.withColumn("__copy", F.explode(times)).drop("__copy", "__members")
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int = 10) -> DataFrame:
     """The first ``k`` rows under ``order``; give a total order so ties are stable."""
     return df.orderBy(*order).limit(k)

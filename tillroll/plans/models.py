@@ -123,12 +123,16 @@ def fact_lines(clean: DataFrame, *extra: str) -> DataFrame:
 
 
 def fct_invoices(
-    clean: DataFrame, dates: DataFrame, products: DataFrame, customers: DataFrame
+    clean: DataFrame, dates: DataFrame, products: DataFrame, customers: DataFrame, folder: str | None = None
 ) -> DataFrame:
-    """Invoice-line fact: lines kept once per matching date, product and customer member."""
+    """Invoice-line fact: lines kept once per matching date, product and customer member.
+
+    ``folder`` is for dimensions that are written already, see :func:`star_join`.
+    """
     joined = star_join(
         fact_lines(clean),
         [(dates, "datetime_id"), (products, "product_id"), (customers, "customer_id")],
+        folder,
     )
     return joined.select("invoice_id", "datetime_id", "product_id", "customer_id", "quantity", "total")
 

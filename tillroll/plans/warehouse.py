@@ -2,8 +2,8 @@
 
 ``clean_retail`` feeds all three dimensions and the fact; written once, it is
 deduplicated once. Dimensions are written before the fact so that the fact's
-joins are planned against real file sizes: small dimensions are broadcast and
-the fact is never shuffled for them, large ones fall back to sort-merge joins.
+joins are planned against real file sizes: small dimensions are broadcast, and
+for large ones only the fact's distinct keys are shuffled.
 
 Within one Spark application each layer of a given input folder is built once,
 when a query first needs it, and reused by all others unless the input files
@@ -50,7 +50,7 @@ def materialize_star(
         folder,
     )
     customers, products, dates = dims["dim_customer"], dims["dim_product"], dims["dim_datetime"]
-    fact = write_table(fct_invoices(clean, dates, products, customers), f"{folder}/fct_invoices")
+    fact = write_table(fct_invoices(clean, dates, products, customers, f"{folder}/fact_keys"), f"{folder}/fct_invoices")
     return Star(clean, lookup, customers, products, dates, fact, folder)
 
 
@@ -95,7 +95,10 @@ class SharedStar:
     @property
     def fact(self) -> DataFrame:
         return self._layer(
-            "fct_invoices", lambda: fct_invoices(self.clean, self.dim_datetime, self.dim_product, self.dim_customer)
+            "fct_invoices",
+            lambda: fct_invoices(
+                self.clean, self.dim_datetime, self.dim_product, self.dim_customer, f"{self.folder}/fact_keys"
+            ),
         )
 
 
