@@ -3,11 +3,12 @@
 import json
 from collections import defaultdict
 
+import pyarrow as pa
 from helpers import assert_same_rows, tables_dir
 from tillroll.plans import customers
 from tillroll.plans.models import RAW_COLUMNS
 from tillroll.plans.warehouse import warehouse_star
-from tillroll.sources.json_deliveries import parse_json_deliveries, query_json_parse_deliveries
+from tillroll.sources.json_deliveries import parse_json_deliveries, query_json_parse_deliveries, record_parser
 
 
 def test_price_history_and_scores_match_sql(spark):
@@ -69,3 +70,13 @@ def test_json_records(spark):
     assert got[("object", 1)].Description == 'a "q"\nb é' and got[("object", 1)].UnitPrice == 20.0 and got[("large", 2)].InvoiceNo == "1.50"
     assert all(all(r[c] is None for c in RAW_COLUMNS) for r in rows if r.reason)
     assert query_json_parse_deliveries(spark, tables_dir("sf0.001")).where("reason is null").count() > 0
+
+
+def test_json_records_leave_in_small_batches():
+    bodies = [json.dumps([{"Quantity": n} for n in range(5)]), "[", None, "[]", '{"quantity": 7}']
+    files = pa.RecordBatch.from_pydict({"object_name": list("abcde"), "body": pa.array(bodies, pa.string())})
+    found = list(record_parser(3)([files]))
+    assert [len(batch) for batch in found] == [3, 3, 2]
+    rows = [tuple(row.values()) for batch in found for row in batch.to_pylist()]
+    assert [row[:2] for row in rows] == [*(("a", n) for n in range(1, 6)), ("b", 0), ("c", 0), ("e", 1)]
+    assert rows[4][2] == [("Quantity", "4")] and rows[5][2:] == (None, "bad_json") and rows[7][2] == [("Quantity", "7")]
