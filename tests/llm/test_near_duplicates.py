@@ -1,6 +1,7 @@
 """Near-duplicate documents, lines and vectors against comparing all pairs."""
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ from tillroll.llm import near_vectors
 from tillroll.llm.line_duplicates import LIKE_LINES, character_shingle_sets, remove_similar_lines
 from tillroll.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from tillroll.llm.near_vectors import near_vector_groups
-from tillroll.llm.similar_sets import band_rows, candidate_links
+from tillroll.llm.similar_sets import _joined_in_blocks, band_rows, candidate_links
+from tillroll.llm.workspace import Workspace
 
 SCHEMA = "doc_id long, text string, id string, node int, text_hash string"
 
@@ -39,6 +41,30 @@ def test_candidates_need_one_pass_over_the_texts(spark):
     assert [tuple(r) for r in links.collect()] == [(3, 1)]
 
 
+def test_band_keys_travel_in_few_rows(spark):
+    texts = spark.range(0, 20_000, 1, 1).selectExpr("id as node", "sha2(string(id), 256) as text")
+    assert 0 < band_rows(texts, character_shingle_sets, LIKE_LINES).count() < 20_000
+
+
+def test_comparing_returns_only_what_it_joins(spark):
+    texts = ["same words here", "nothing alike at all", "Same words here", "a third kind of text"]
+    members = spark.createDataFrame([(0, 0, i, i, None, text) for i, text in enumerate(texts)], "cluster long, block long, node long, label long, role int, text string")
+    assert [tuple(r) for r in _joined_in_blocks(members, character_shingle_sets, LIKE_LINES).collect()] == [(2, 0)]
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    def shuffled() -> set[str]:
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllBlocks()
+        return {name for name in blocks.mkString(" ").split() if name.startswith("shuffle_")}
+
+    before, counts = shuffled(), spark.range(1000).selectExpr("id % 7 as k").groupBy("k").count()
+    saved = Workspace(spark, "counts").save(counts, "counts")
+    end = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert shuffled() <= before and saved.count() == 7
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_groups_match_all_pairs(spark, words):
     rows = documents()

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.similar_sets import Likeness, SetMaker, sign_texts, similar_nodes
+from tillroll.llm.similar_sets import Likeness, SetMaker, packed_bands, sign_texts, similar_nodes
 from tillroll.llm.words import distinct_sets, shingle_hashes, text_slices, word_hashes
 from tillroll.llm.workspace import Workspace
 from tillroll.session import read_table
@@ -94,8 +94,7 @@ def _linked(
         same = (hashed.text_hash == F.col("pick.text_hash")) & hashed.id.eqNullSafe(F.col("pick.id"))
         return hashed.join(picks, same).select("cluster", "node", "text")
 
-    members = signed.select("node", F.explode("bands").alias("key"))
-    return signed, similar_nodes(members, fetch, make_sets, likeness, work), work
+    return signed, similar_nodes(packed_bands(signed), fetch, make_sets, likeness, work), work
 
 
 def query_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
