@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows, tables_dir
 from tillroll.plans import analytics, models, reports
 from tillroll.plans.warehouse import materialize_star
+from tillroll.sources.tables import write_table
 
 
 @pytest.fixture
@@ -54,3 +55,9 @@ def test_hot_dedupe_key_keeps_one_survivor(spark):
     assert len(survivors) == 1
     assert (survivors[0].Description, survivors[0].Quantity) == ("BAG 0", 1)
     assert clean.count() == models.clean_retail(raw).count() + 1
+
+
+def test_tables_store_each_hashed_key_once(spark, tmp_path):
+    keys = spark.range(0, 400_000, 1, 1).selectExpr("md5(string(id * 7919 % 40000)) as product_id")
+    assert write_table(keys, str(tmp_path / "keys")).distinct().count() == 40_000
+    assert sum(f.stat().st_size for f in (tmp_path / "keys").glob("*.parquet")) < 4_000_000
