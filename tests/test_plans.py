@@ -4,7 +4,7 @@ import math
 
 from helpers import duckdb_rows, tables_dir
 from tillroll.operators.relational import first_per_key, first_per_key_unsorted, star_join
-from tillroll.plans import analytics, approx, reports, warehouse
+from tillroll.plans import analytics, approx, customers, reports, warehouse
 from tillroll.plans.models import STAR_SCHEMA_CTES, clean_retail, fct_invoices, read_inputs
 
 
@@ -125,3 +125,14 @@ def test_price_quantiles_rank_error(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(prices) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def last_join_meets_groups(df) -> bool:
+    """Whether the left side of the topmost join is grouped already, so that no single lines are joined."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return ":- Aggregate" in plan[plan.index("Join Inner"):].splitlines()[1]
+
+
+def test_dates_meet_invoices_for_customer_scores(spark):
+    star = warehouse.warehouse_star(spark, tables_dir("sf0.001"))
+    assert last_join_meets_groups(customers.customer_totals(star))

@@ -38,6 +38,21 @@ def stock_code_price_history(star: Star) -> DataFrame:
     )
 
 
+def customer_totals(star: Star) -> DataFrame:
+    """Last day, number of invoices and exact revenue of every customer.
+
+    Lines are summed up per invoice before they meet the dates, so the join moves and sorts invoices only.
+    """
+    dates = star.dim_datetime.where(F.col("datetime").isNotNull()).select(
+        F.col("datetime_id").alias("InvoiceDate"), F.to_date("datetime").alias("day")
+    )
+    exact = (F.col("Quantity") * F.col("UnitPrice")).cast("decimal(38,10)")
+    invoices = star.clean.where(quarantine_reason().isNull()).groupBy("CustomerID", "InvoiceNo", "InvoiceDate")
+    return invoices.agg(F.sum(exact).alias("exact")).join(dates, "InvoiceDate").groupBy("CustomerID").agg(
+        F.max("day").alias("last_day"), F.count_distinct("InvoiceNo").alias("invoices"), F.sum("exact").alias("exact")
+    )
+
+
 def customer_rfm_scores(star: Star, folder: str) -> DataFrame:
     """Recency, frequency and revenue of every customer, each with a score from 1 (worst) to 5 (best).
 
@@ -46,14 +61,7 @@ def customer_rfm_scores(star: Star, folder: str) -> DataFrame:
     a readable date; returns are not netted. Revenue is summed exactly and
     compared in cents. Ranks are taken over ranges of values, never in one task.
     """
-    dates = star.dim_datetime.where(F.col("datetime").isNotNull()).select(
-        F.col("datetime_id").alias("InvoiceDate"), F.to_date("datetime").alias("day")
-    )
-    sales = star.clean.where(quarantine_reason().isNull()).join(dates, "InvoiceDate")
-    exact = (F.col("Quantity") * F.col("UnitPrice")).cast("decimal(38,10)")
-    customers = sales.groupBy("CustomerID").agg(
-        F.max("day").alias("last_day"), F.count_distinct("InvoiceNo").alias("invoices"), F.sum(exact).alias("exact")
-    )
+    customers = customer_totals(star)
     customers.write.mode("overwrite").parquet(f"{folder}/customers")
     customers = star.clean.sparkSession.read.schema(customers.schema).parquet(f"{folder}/customers")
     n, latest = customers.agg(F.count(F.lit(1)), F.max("last_day")).first()
