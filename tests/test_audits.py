@@ -51,3 +51,8 @@ def test_audits_follow_the_fact_where_a_display_name_repeats(spark, tmp_path):
     dated = star.fact.join(star.dim_datetime.where("datetime is not null"), "datetime_id")
     late = audits.late_revenue_by_month(raw, star.clean, star.countries).collect()
     assert sum(r.lines for r in late) == dated.count()
+
+
+def test_dedupe_audit_moves_each_line_once(spark):
+    plan = audits.query_dedupe_audit(spark, tables_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import date_rule, parse_invoice_datetime, utc_date
 from tillroll.functions.keys import customer_key
 from tillroll.operators.quality import duplicates
-from tillroll.operators.relational import first_per_key
+from tillroll.operators.relational import first_per_key, repartition_to_sort
 from tillroll.plans.models import (
     DEDUPE_KEY,
     DEDUPE_ORDER,
@@ -83,25 +83,21 @@ def dedupe_audit(raw: DataFrame) -> DataFrame:
     """Per delivery file (and a NULL-file row for the whole table): rows, distinct rows, distinct keys.
 
     One scan and one narrow shuffle: each line is reduced to digests of its row
-    and of its dedupe key, and a grouping-sets aggregation groups these by (file,
-    row), (row), (file, key) and (key) at once, with map-side combining;
-    ``grouping()`` tells a rolled-up column from a genuine NULL.
+    and of its dedupe key. Equal rows have equal keys, so once the lines are dealt
+    by key, rows and keys are counted where they are, per file and for the whole
+    table, and only these counts move again.
     """
     digests = raw.select("source_file", _digest(RAW_COLUMNS).alias("row"), _digest(DEDUPE_KEY).alias("key"))
-    sets = [["source_file", "row"], ["row"], ["source_file", "key"], ["key"]]
-    groups = digests.groupingSets(sets, "source_file", "row", "key").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.grouping("source_file").alias("whole_table"),
-        F.grouping("row").alias("key_level"),
-    )
-    row_level = F.col("key_level") == 0
-    summary = groups.groupBy(
-        F.when(F.col("whole_table") == 0, F.col("source_file")).alias("source_file"), "whole_table"
-    ).agg(
-        F.sum(F.when(row_level, F.col("n"))).alias("rows"),
-        F.count_if(row_level).alias("distinct_rows"),
-        F.count_if(~row_level).alias("distinct_keys"),
-    )
+    lines = repartition_to_sort(digests, raw.count(), ["key"]).groupBy("key", "source_file", "row").agg(F.count(F.lit(1)).alias("n"))
+    whole = lines.groupBy("key", "row").agg(F.sum("n").alias("n")).withColumn("source_file", F.lit(None).cast("string"))
+
+    def counts(rows: DataFrame) -> DataFrame:
+        keys = rows.groupBy("key", "source_file").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        return keys.groupBy("source_file").agg(
+            F.sum("rows").alias("rows"), F.sum("distinct_rows").alias("distinct_rows"), F.count(F.lit(1)).alias("distinct_keys")
+        )
+
+    summary = counts(lines).union(counts(whole))
     return summary.select(
         "source_file",
         F.col("rows").cast("bigint").alias("rows"),
