@@ -80,3 +80,17 @@ def test_json_records_leave_in_small_batches():
     rows = [tuple(row.values()) for batch in found for row in batch.to_pylist()]
     assert [row[:2] for row in rows] == [*(("a", n) for n in range(1, 6)), ("b", 0), ("c", 0), ("e", 1)]
     assert rows[4][2] == [("Quantity", "4")] and rows[5][2:] == (None, "bad_json") and rows[7][2] == [("Quantity", "7")]
+
+
+def test_returns_find_sales_of_earlier_batches():
+    # made-up sales and a return of one customer and code, cut into batches of one row
+    names = ["CustomerID", "StockCode", "InvoiceNo", "InvoiceDate", "Quantity", "UnitPrice"]
+    moves = [(1, "K1", "10", "d1", 3, 2.0), (1, "K1", None, "d2", 1, 5.0), (1, "K1", "C1", "d3", -6, 2.0), (1, "K2", "C2", "d3", -1, 2.0)]
+    batches = pa.Table.from_pylist([dict(zip(names, m, strict=True)) for m in moves]).to_batches(max_chunksize=1)
+    found = [tuple(r.values()) for b in customers.take_latest_sales(iter(batches)) for r in b.to_pylist()]
+    assert found == [
+        (1, "K1", "C1", "d3", None, "d2", 1, 5.0),
+        (1, "K1", "C1", "d3", "10", "d1", 3, 6.0),
+        (1, "K1", "C1", "d3", None, None, 2, None),
+        (1, "K2", "C2", "d3", None, None, 1, None),
+    ]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import parse_invoice_datetime
 from tillroll.operators.relational import global_rank
 from tillroll.plans.audits import quarantine_reason
 from tillroll.plans.models import STAR_SCHEMA_CTES, Star
@@ -81,6 +84,10 @@ def customer_rfm_scores(star: Star, folder: str) -> DataFrame:
 
 RETURN_MATCHES = """CustomerID bigint, StockCode string, return_invoice string, return_date string,
  sale_invoice string, sale_date string, units bigint, value double"""
+MATCH_FIELDS = pa.schema(
+    [("CustomerID", pa.int64()), ("StockCode", pa.string()), ("return_invoice", pa.string()), ("return_date", pa.string())]
+    + [("sale_invoice", pa.string()), ("sale_date", pa.string()), ("units", pa.int64()), ("value", pa.float64())]
+)
 
 
 def match_returns_to_sales(star: Star) -> DataFrame:
@@ -90,39 +97,44 @@ def match_returns_to_sales(star: Star) -> DataFrame:
     customer and stock code that are no later than itself, latest first. Units
     that find no sale form a row without one.
     """
-    dates = star.dim_datetime.where(F.col("datetime").isNotNull()).select(F.col("datetime_id").alias("InvoiceDate"), "datetime")
     lines = star.clean.where(F.col("CustomerID").isNotNull() & F.col("StockCode").isNotNull())
     returned = (F.col("Quantity") < 0) & F.coalesce(F.col("InvoiceNo").startswith("C"), F.lit(False))
     sold = (F.col("Quantity") > 0) & (F.col("UnitPrice") > 0)
     keys = ["CustomerID", "StockCode"]
     moves = lines.where(returned | sold).join(lines.where(returned).select(*keys).distinct(), keys, "left_semi")
-    moves = moves.join(dates, "InvoiceDate").select(*keys, "InvoiceNo", "InvoiceDate", "datetime", "Quantity", "UnitPrice")
-
-    def match(group: pd.DataFrame) -> pd.DataFrame:
-        # Sales wait on a stack, latest on top. At the same minute sales come before returns.
-        rows = group.assign(back=group["Quantity"] < 0).sort_values(
-            ["datetime", "back", "InvoiceNo", "InvoiceDate"], na_position="first"
-        )
-        waiting, found = [], []
-        for row in rows.itertuples(index=False):
-            invoice = None if pd.isna(row.InvoiceNo) else row.InvoiceNo
-            if not row.back:
-                waiting.append([int(row.Quantity), row.UnitPrice, invoice, row.InvoiceDate])
+    moves = moves.select(*keys, "InvoiceNo", "InvoiceDate", "Quantity", "UnitPrice", parse_invoice_datetime("InvoiceDate").alias("minute"))
+    # At the same minute sales come before returns.
+    order = [*keys, "minute", F.col("Quantity") < 0, "InvoiceNo", "InvoiceDate"]
+    moves = moves.where("minute is not null").repartition(*keys).sortWithinPartitions(*order)
+    return moves.drop("minute").mapInArrow(take_latest_sales, RETURN_MATCHES)
+
+
+def take_latest_sales(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The matches of sales and returns that come customer by customer, code by code and in order of time.
+
+    Sales wait on a stack, latest on top. Only those of one customer and code are held at a time.
+    """
+    key, waiting = None, []
+    for batch in batches:
+        found = []
+        for customer, code, invoice, date, quantity, price in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if (customer, code) != key:
+                key, waiting = (customer, code), []
+            if quantity > 0:
+                waiting.append([quantity, price, invoice, date])
                 continue
-            left = -int(row.Quantity)
+            left = -quantity
             while left and waiting:
                 sale = waiting[-1]
                 units = min(left, sale[0])
-                found.append((row.CustomerID, row.StockCode, invoice, row.InvoiceDate, sale[2], sale[3], units, units * sale[1]))
+                found.append((customer, code, invoice, date, sale[2], sale[3], units, units * sale[1]))
                 left, sale[0] = left - units, sale[0] - units
                 if not sale[0]:
                     waiting.pop()
             if left:
-                found.append((row.CustomerID, row.StockCode, invoice, row.InvoiceDate, None, None, left, None))
-        names = ["CustomerID", "StockCode", "return_invoice", "return_date", "sale_invoice", "sale_date", "units", "value"]
-        return pd.DataFrame(found, columns=names)
-
-    return moves.groupBy(*keys).applyInPandas(match, RETURN_MATCHES)
+                found.append((customer, code, invoice, date, None, None, left, None))
+        columns = zip(*found, strict=True) if found else [()] * len(MATCH_FIELDS)
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, MATCH_FIELDS, strict=True)], schema=MATCH_FIELDS)
 
 
 def query_stock_code_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
