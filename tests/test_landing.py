@@ -34,6 +34,8 @@ def test_json_sink_round_trip(spark, tmp_path):
     parsed = [json.loads(r.value) for r in lines]
     assert all(list(p) == RAW_COLUMNS for p in parsed)
     assert Counter(tuple(p[c] for c in RAW_COLUMNS) for p in parsed) == Counter(tuple(r) for r in clean.collect())
+    written = sum(f.stat().st_size for f in (tmp_path / "sink").glob("part-*"))
+    assert written < sum(len(r.value) for r in lines) / 3
 
 
 def test_create_if_absent(spark, tmp_path):
