@@ -136,3 +136,8 @@ def last_join_meets_groups(df) -> bool:
 def test_dates_meet_invoices_for_customer_scores(spark):
     star = warehouse.warehouse_star(spark, tables_dir("sf0.001"))
     assert last_join_meets_groups(customers.customer_totals(star))
+
+
+def test_products_meet_lines_summed_up_by_country(spark):
+    star = warehouse.warehouse_star(spark, tables_dir("sf0.001"))
+    assert last_join_meets_groups(analytics.top_products_per_country(star))

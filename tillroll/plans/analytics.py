@@ -100,11 +100,15 @@ def running_revenue_by_country(star: Star) -> DataFrame:
 
 
 def top_products_per_country(star: Star, k: int = 10) -> DataFrame:
-    """The ``k`` best-selling product members by units within each country."""
-    per_pair = star.fact.groupBy("product_id", "customer_id").agg(F.sum("quantity").alias("q"))
-    joined = per_pair.join(star.dim_product, "product_id").join(
-        star.dim_customer.select("customer_id", "country"), "customer_id"
-    )
+    """The ``k`` best-selling product members by units within each country.
+
+    Customers seldom buy a product twice, so lines are summed up by country, and only then meet the products.
+    Product keys are hex digests and move as bytes, in half the space.
+    """
+    lines = star.fact.select("customer_id", F.unhex("product_id").alias("product"), "quantity")
+    sold = lines.join(star.dim_customer.select("customer_id", "country"), "customer_id")
+    sold = sold.groupBy("country", "product").agg(F.sum("quantity").alias("q"))
+    joined = sold.select("country", F.lower(F.hex("product")).alias("product_id"), "q").join(star.dim_product, "product_id")
     units = joined.groupBy("country", "product_id", "stock_code", "description").agg(
         F.sum("q").cast("bigint").alias("units")
     )
