@@ -141,3 +141,8 @@ def test_dates_meet_invoices_for_customer_scores(spark):
 def test_products_meet_lines_summed_up_by_country(spark):
     star = warehouse.warehouse_star(spark, tables_dir("sf0.001"))
     assert last_join_meets_groups(analytics.top_products_per_country(star))
+
+
+def test_dates_meet_invoices_for_distinct_customers(spark):
+    star = warehouse.warehouse_star(spark, tables_dir("sf0.001"))
+    assert last_join_meets_groups(approx.approx_distinct_customers_by_month(star))

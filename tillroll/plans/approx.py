@@ -4,6 +4,7 @@
   partitions in one pass: a relative standard error under 1%. A sketch lists its
   values until there are many, so small counts (where a dashboard reader notices
   an off-by-one) come out exact.
+  The fact is counted per pair of keys first, so joins meet invoices, not lines.
 * Quantiles use ``percentile_approx`` (a Greenwald-Khanna summary per group);
   with the default accuracy the rank error is at most 1/10000 of the group's
   lines and every answer is a value present in the group.
@@ -29,22 +30,24 @@ HEAVY_HITTER_SHARE = 0.01
 
 
 def approx_distinct(df: DataFrame, groups: Sequence[str], value: str, out: str) -> DataFrame:
-    """Per group: an estimate of distinct non-NULL ``value``s, and the exact number of rows as ``lines``."""
+    """Per group: an estimate of distinct non-NULL ``value``s, and the exact sum of ``n`` as ``lines``."""
     sketch = F.hll_sketch_agg(value, F.lit(SKETCH_BITS))
     return df.groupBy(*groups).agg(
-        F.hll_sketch_estimate(sketch).cast("bigint").alias(out), F.count(F.lit(1)).cast("bigint").alias("lines")
+        F.hll_sketch_estimate(sketch).cast("bigint").alias(out), F.sum("n").cast("bigint").alias("lines")
     )
 
 
 def approx_distinct_customers_by_month(star: Star) -> DataFrame:
     """Estimated distinct customers and exact lines per (year, month) of the fact (NULL month included)."""
-    joined = star.fact.join(star.dim_datetime.select("datetime_id", "year", "month"), "datetime_id")
+    counted = star.fact.groupBy("datetime_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = counted.join(star.dim_datetime.select("datetime_id", "year", "month"), "datetime_id")
     return approx_distinct(joined, ["year", "month"], "customer_id", "customers")
 
 
 def approx_distinct_invoices_by_country(star: Star) -> DataFrame:
     """Estimated distinct invoices and exact lines per (country, iso) group."""
-    return approx_distinct(star.fact.join(star.dim_customer, "customer_id"), ["country", "iso"], "invoice_id", "invoices")
+    counted = star.fact.groupBy("customer_id", "invoice_id").agg(F.count(F.lit(1)).alias("n"))
+    return approx_distinct(counted.join(star.dim_customer, "customer_id"), ["country", "iso"], "invoice_id", "invoices")
 
 
 def approx_unit_price_quantiles(clean: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
