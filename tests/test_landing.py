@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from helpers import tables_dir
 from tillroll.plans.models import RAW_COLUMNS, query_clean_retail
 from tillroll.sources import landing as L
-from tillroll.sources.tables import create_if_absent
+from tillroll.sources.tables import create_if_absent, move_each
 
 RAW_SCHEMA = (
     "InvoiceNo string, StockCode string, Description string, Quantity bigint, InvoiceDate string, "
@@ -150,3 +151,15 @@ def test_create_if_absent_load_of_nothing(spark, tmp_path):
     raw = spark.createDataFrame([], RAW_SCHEMA)
     out, reports = L.create_if_absent_load(raw, str(tmp_path / "wh"))
     assert out.count() == 0 == reports.count() and out.columns[:2] == ["raw_table", "source_file"]
+
+
+def test_moves_run_side_by_side():
+    both = Barrier(2)
+    moved = []
+
+    def move(name: str) -> None:
+        both.wait(timeout=20)
+        moved.append(name)
+
+    move_each(move, iter(["a", "b"]))
+    assert sorted(moved) == ["a", "b"]
